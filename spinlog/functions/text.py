@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Java regex classes: ``\s`` is exactly [ \t\n\x0B\f\r], the ASCII white space
-# that a byte-string strip removes.
+# ASCII white space as a byte-string strip removes it: space, tab, newline,
+# carriage return, vertical tab and form feed.
+_SPACE = r"[ \t\n\r\x0B\f]"
 _NON_ASCII = r"[^\x00-\x7F]"
-_EDGE_SPACE = r"^\s+|\s+$"
+_EDGE_SPACE = f"^{_SPACE}+|{_SPACE}+$"
 _BRACKETED = r"\([^)]*\)"
 # The article removed from titles: capital T, one trailing space, anywhere.
 TITLE_ARTICLE = "The "

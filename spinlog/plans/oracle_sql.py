@@ -185,3 +185,131 @@ ranked AS (
 SELECT spec_no, rank, artist, song, play_count FROM ranked
 WHERE candidate_limit IS NULL OR rank <= candidate_limit
 """
+
+# ---------------------------------------------------------------------------
+# Resolution and publishing.  Name cleaning in DuckDB (RE2) terms.
+
+
+def _fold(c: str) -> str:
+    return f"regexp_replace({c}, '[^\\x00-\\x7F]', '', 'g')"
+
+
+def _strip(c: str) -> str:
+    return f"regexp_replace({c}, '^[ \\t\\n\\r\\x0B\\f]+|[ \\t\\n\\r\\x0B\\f]+$', '', 'g')"
+
+
+def _title(c: str) -> str:
+    return f"regexp_replace({_strip(f'replace({_fold(c)}, ' + chr(39) + 'The ' + chr(39) + ', ' + chr(39) + chr(39) + ')')}, '\\([^)]*\\)', '', 'g')"
+
+
+CHARTS_CTE = CHART_BUILD_SQL.replace(
+    "SELECT spec_no, rank, artist, song, play_count FROM ranked\nWHERE candidate_limit IS NULL OR rank <= candidate_limit\n",
+    "") + """,
+charts AS (SELECT spec_no, rank, artist, song, play_count FROM ranked
+           WHERE candidate_limit IS NULL OR rank <= candidate_limit),
+cache_index AS (SELECT artist_key, song_key, min(song_id) AS cached_id FROM track_cache GROUP BY ALL),
+lookup AS (
+  SELECT c.spec_no, c.rank, c.artist, c.song, k.artist_key, k.song_key, ci.cached_id
+  FROM charts c,
+       LATERAL (SELECT """ + _fold("c.artist") + " AS artist_key, " + _title("c.song") + """ AS song_key) k
+       LEFT JOIN cache_index ci ON ci.artist_key = k.artist_key AND ci.song_key = k.song_key
+),
+misses AS (
+  SELECT artist_key, song_key, count(*)::BIGINT AS n_rows FROM lookup
+  WHERE cached_id IS NULL AND artist_key IS NOT NULL AND song_key IS NOT NULL GROUP BY ALL
+),
+catalog_keys AS (
+  SELECT song_id, popularity, lower(""" + _strip(_fold("artist")) + """) AS m_artist,
+         lower(""" + _strip(_title("title")) + """) AS c_title
+  FROM track_catalog
+),
+matches AS (
+  SELECT artist_key, song_key, song_id, exact_title FROM (
+    SELECT m.artist_key, m.song_key, k.song_id, k.c_title = lower(""" + _strip("m.song_key") + """) AS exact_title,
+           row_number() OVER (PARTITION BY m.artist_key, m.song_key
+             ORDER BY (k.c_title = lower(""" + _strip("m.song_key") + """)) DESC,
+                      k.popularity DESC NULLS LAST, k.song_id) AS rn
+    FROM misses m JOIN catalog_keys k
+      ON k.m_artist = lower(""" + _strip("m.artist_key") + """)
+     AND length(lower(""" + _strip("m.song_key") + """)) > 0
+     AND starts_with(k.c_title, lower(""" + _strip("m.song_key") + """)))
+  WHERE rn = 1
+),
+resolved AS (
+  SELECT l.spec_no, l.rank, l.artist_key, l.song_key,
+         coalesce(l.cached_id, m.song_id) AS song_id, l.cached_id IS NOT NULL AS from_cache
+  FROM lookup l LEFT JOIN matches m ON l.artist_key = m.artist_key AND l.song_key = m.song_key
+  WHERE coalesce(l.cached_id, m.song_id) IS NOT NULL
+),
+placed AS (
+  SELECT * FROM (
+    SELECT r.*, row_number() OVER (PARTITION BY r.spec_no ORDER BY r.rank)::BIGINT AS position, s.size
+    FROM resolved r JOIN chart_specs s ON r.spec_no = s.spec_no)
+  WHERE position <= size
+),
+targets AS (
+  SELECT s.spec_no, s.name,
+         coalesce(f.playlist_id, 'new' || substr(sha256(s.name || chr(1) || CAST(s.spec_no AS VARCHAR)), 1, 19)) AS playlist_id,
+         f.playlist_id IS NULL AS created
+  FROM chart_specs s LEFT JOIN (SELECT name, arg_min(playlist_id, pos) AS playlist_id
+                                FROM playlists GROUP BY name) f ON f.name = s.name
+),
+assembled AS (
+  SELECT t.spec_no, t.name, t.playlist_id, t.created,
+         coalesce(p.ids, []::VARCHAR[]) AS track_ids, coalesce(len(p.ids), 0)::BIGINT AS n_tracks
+  FROM targets t LEFT JOIN (SELECT spec_no, list(song_id ORDER BY position) AS ids
+                            FROM placed GROUP BY spec_no) p ON p.spec_no = t.spec_no
+),
+new_cache_rows AS (
+  SELECT song_id, arg_max(artist_key, (spec_no, rank)) AS artist_key,
+         arg_max(song_key, (spec_no, rank)) AS song_key
+  FROM placed WHERE NOT from_cache GROUP BY song_id
+),
+new_cache AS (
+  SELECT song_id, artist_key, song_key FROM track_cache
+  WHERE song_id NOT IN (SELECT song_id FROM new_cache_rows)
+  UNION ALL SELECT * FROM new_cache_rows
+)
+"""
+
+TRACK_CACHE_LOOKUP_SQL = CHARTS_CTE + "SELECT spec_no, rank, artist_key, song_key, cached_id FROM lookup"
+TRACK_CACHE_MISSES_SQL = CHARTS_CTE + "SELECT * FROM misses"
+SEARCH_REQUESTS_SQL = CHARTS_CTE + """
+SELECT artist_key, song_key, 'artist:' || artist_key || ' track:' || song_key || '*' AS query FROM misses
+"""
+CATALOG_PREFIX_MATCH_SQL = CHARTS_CTE + "SELECT * FROM matches"
+TRACK_RESOLVE_SQL = CHARTS_CTE + "SELECT spec_no, rank, song_id, from_cache FROM resolved"
+UNRESOLVED_REPORT_SQL = CHARTS_CTE + """
+SELECT l.spec_no, l.rank, l.artist, l.song, l.artist_key, l.song_key,
+       'artist:' || l.artist_key || ' track:' || l.song_key || '*' AS query,
+       CASE WHEN l.artist IS NULL OR l.song IS NULL THEN 'null_name'
+            WHEN """ + _strip("l.song_key") + """ = '' THEN 'empty_title' ELSE 'no_match' END AS reason
+FROM lookup l ANTI JOIN resolved r ON l.spec_no = r.spec_no AND l.rank = r.rank
+"""
+TRACK_RESOLUTION_RATE_SQL = CHARTS_CTE + """
+SELECT c.spec_no, count(*)::BIGINT AS n_rows,
+       count(*) FILTER (WHERE r.from_cache)::BIGINT AS n_cache,
+       count(*) FILTER (WHERE NOT r.from_cache)::BIGINT AS n_catalog,
+       count(*) FILTER (WHERE r.spec_no IS NULL)::BIGINT AS n_unresolved,
+       (count(r.spec_no) / count(*))::DOUBLE AS resolved_share
+FROM charts c LEFT JOIN resolved r ON c.spec_no = r.spec_no AND c.rank = r.rank
+GROUP BY c.spec_no
+"""
+FIRST_N_RESOLVED_SQL = CHARTS_CTE + "SELECT spec_no, position, rank, song_id, from_cache FROM placed"
+PLAYLIST_DUPLICATE_TRACKS_SQL = CHARTS_CTE + """
+SELECT spec_no, song_id, count(*)::BIGINT AS n_positions,
+       list(position ORDER BY position) AS positions, list(rank::BIGINT ORDER BY position) AS ranks
+FROM placed GROUP BY spec_no, song_id HAVING count(*) >= 2
+"""
+PLAYLIST_GET_OR_CREATE_SQL = CHARTS_CTE + "SELECT spec_no, name, playlist_id, created FROM targets"
+PLAYLIST_ASSEMBLE_SQL = CHARTS_CTE + "SELECT spec_no, playlist_id, track_ids, n_tracks FROM assembled"
+PLAYLIST_PUBLISH_SQL = CHARTS_CTE + """
+SELECT spec_no, name, playlist_id, created, track_ids, n_tracks FROM assembled
+"""
+TRACK_CACHE_UPSERT_SQL = CHARTS_CTE + "SELECT * FROM new_cache"
+CACHE_EVICTION_REPORT_SQL = CHARTS_CTE + """
+SELECT o.song_id, o.artist_key AS old_artist_key, o.song_key AS old_song_key,
+       n.artist_key AS new_artist_key, n.song_key AS new_song_key
+FROM track_cache o JOIN new_cache n ON o.song_id = n.song_id
+WHERE o.artist_key IS DISTINCT FROM n.artist_key OR o.song_key IS DISTINCT FROM n.song_key
+"""
