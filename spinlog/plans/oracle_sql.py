@@ -313,3 +313,93 @@ SELECT o.song_id, o.artist_key AS old_artist_key, o.song_key AS old_song_key,
 FROM track_cache o JOIN new_cache n ON o.song_id = n.song_id
 WHERE o.artist_key IS DISTINCT FROM n.artist_key OR o.song_key IS DISTINCT FROM n.song_key
 """
+
+# ---------------------------------------------------------------------------
+# Reports over the play log and the store.
+
+_ALL_SNAPSHOT_PLAYS = """,
+snapshot_plays AS (
+  SELECT station, day, artist, song, play_time FROM clock_plays
+  UNION ALL SELECT station, day, artist, song, play_time FROM range_plays
+)
+"""
+
+
+def _utc_date(c: str) -> str:
+    return f"(DATE '1970-01-01' + CAST(floor({c} / 86400) AS INTEGER))"
+
+
+STATION_DAILY_PLAYS_SQL = SNAPSHOT_PLAYS_CTE + f"""
+SELECT station, play_day, sum(n)::BIGINT AS n_plays, count(*)::BIGINT AS n_songs
+FROM (SELECT station, {_utc_date('play_time')} AS play_day, artist, song, count(*) AS n
+      FROM plays WHERE play_time IS NOT NULL GROUP BY ALL)
+GROUP BY station, play_day
+"""
+
+DUPLICATE_PLAY_REPORT_SQL = SNAPSHOT_PLAYS_CTE + _ALL_SNAPSHOT_PLAYS + """
+SELECT station, artist, song, play_time, count(*)::BIGINT AS n_copies,
+       min(day) AS first_day, max(day) AS last_day
+FROM snapshot_plays GROUP BY station, artist, song, play_time HAVING count(*) >= 2
+"""
+
+FUTURE_PLAYS_SQL = SNAPSHOT_PLAYS_CTE + """
+SELECT station, artist, song, play_time, (play_time - 1515456000)::BIGINT AS seconds_ahead
+FROM plays WHERE play_time > 1515456000
+"""
+
+PRE_DAY_PLAYS_SQL = SNAPSHOT_PLAYS_CTE + _ALL_SNAPSHOT_PLAYS + f"""
+SELECT station, day, count(*)::BIGINT AS n_plays,
+       count(*) FILTER (WHERE {_utc_date('play_time')} < day)::BIGINT AS n_before,
+       count(*) FILTER (WHERE {_utc_date('play_time')} > day)::BIGINT AS n_after
+FROM snapshot_plays WHERE play_time IS NOT NULL GROUP BY station, day
+"""
+
+SNAPSHOT_GAPS_SQL = """
+SELECT station, (prev_day + 1)::DATE AS gap_start, (day - 1)::DATE AS gap_end,
+       (day - prev_day - 1)::BIGINT AS n_days
+FROM (SELECT station, day, lag(day) OVER (PARTITION BY station ORDER BY day) AS prev_day
+      FROM (SELECT DISTINCT station, day FROM snapshots))
+WHERE day - prev_day > 1
+"""
+
+NEW_ADDS_SQL = SNAPSHOT_PLAYS_CTE + """
+SELECT * FROM (
+  SELECT station, artist, song, min(play_time) AS first_play,
+         count(*) FILTER (WHERE play_time BETWEEN 1516060800 - 604800 AND 1516060800)::BIGINT
+           AS plays_since
+  FROM plays GROUP BY station, artist, song)
+WHERE first_play BETWEEN 1516060800 - 604800 AND 1516060800
+"""
+
+STATION_OVERLAP_SQL = SNAPSHOT_PLAYS_CTE + """,
+week_songs AS (
+  SELECT DISTINCT station, artist, song FROM plays
+  WHERE play_time BETWEEN 1516060800 - 604800 AND 1516060800
+),
+sizes AS (SELECT station, count(*) AS n FROM week_songs GROUP BY station),
+shared AS (
+  SELECT a.station AS station_a, b.station AS station_b, count(*) AS shared
+  FROM week_songs a JOIN week_songs b
+    ON a.artist IS NOT DISTINCT FROM b.artist AND a.song IS NOT DISTINCT FROM b.song
+   AND a.station < b.station
+  GROUP BY ALL
+)
+SELECT s.station_a, s.station_b, s.shared::BIGINT AS shared,
+       (s.shared / (na.n + nb.n - s.shared))::DOUBLE AS jaccard
+FROM shared s JOIN sizes na ON na.station = s.station_a JOIN sizes nb ON nb.station = s.station_b
+"""
+
+ASCII_FOLD_SQL = SNAPSHOT_PLAYS_CTE + f"""
+SELECT artist, song, {_fold('artist')} AS artist_ascii, {_fold('song')} AS song_ascii
+FROM (SELECT DISTINCT artist, song FROM plays WHERE artist IS NOT NULL AND song IS NOT NULL)
+"""
+
+TITLE_NORMALIZE_SQL = SNAPSHOT_PLAYS_CTE + f"""
+SELECT song, {_title('song')} AS song_key
+FROM (SELECT DISTINCT song FROM plays WHERE song IS NOT NULL)
+"""
+
+TITLE_NORMALIZE_TRIMMED_SQL = SNAPSHOT_PLAYS_CTE + f"""
+SELECT song, {_strip(_title('song'))} AS song_key
+FROM (SELECT DISTINCT song FROM plays WHERE song IS NOT NULL)
+"""
