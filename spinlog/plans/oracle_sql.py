@@ -403,3 +403,19 @@ TITLE_NORMALIZE_TRIMMED_SQL = SNAPSHOT_PLAYS_CTE + f"""
 SELECT song, {_strip(_title('song'))} AS song_key
 FROM (SELECT DISTINCT song FROM plays WHERE song IS NOT NULL)
 """
+
+SQL_VIEWS_SQL = SNAPSHOT_PLAYS_CTE + """
+SELECT 'snapshots' AS name, 'table' AS kind, (SELECT count(*) FROM snapshots)::BIGINT AS n_rows
+UNION ALL SELECT 'track_cache', 'table', (SELECT count(*) FROM track_cache)::BIGINT
+UNION ALL SELECT 'songs_clock', 'view', (SELECT count(*) FROM clock_plays)::BIGINT
+UNION ALL SELECT 'songs_range', 'view', (SELECT count(*) FROM range_plays)::BIGINT
+UNION ALL SELECT 'songs', 'view', (SELECT count(*) FROM plays)::BIGINT
+UNION ALL SELECT 'last_week_songs', 'view', (SELECT count(*) FROM (SELECT DISTINCT station, artist, song
+  FROM plays WHERE play_time >= 1516060800 - 604800))::BIGINT
+UNION ALL SELECT 'top_songs_2017', 'view', (SELECT count(*) FROM (SELECT DISTINCT station, artist, song
+  FROM plays WHERE play_time BETWEEN 1483228801 AND 1514764801))::BIGINT
+UNION ALL SELECT 'top_songs_2018', 'view', (SELECT count(*) FROM (SELECT DISTINCT station, artist, song
+  FROM plays WHERE play_time BETWEEN 1514764801 AND 1546300801))::BIGINT
+UNION ALL SELECT 'top_songs_all_time', 'view', (SELECT count(*) FROM (SELECT DISTINCT station, artist, song
+  FROM plays))::BIGINT
+"""
