@@ -38,6 +38,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (replacing one that exists)."""
+    fs, p = _fs(spark, path)
+    fs.create(p, True).close()
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Version numbers under ``root`` whose write completed."""
     fs, p = _fs(spark, root)
@@ -93,12 +99,15 @@ class VersionedTable:
 class SnapshotStore:
     """The day-snapshot store, partitioned by station and day."""
 
+    MARKER = "_STORE_CREATED"
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
     def exists(self) -> bool:
-        return path_exists(self.spark, f"{self.root}/_SUCCESS")
+        """Whether the store was created; a marker is written once seeding completed."""
+        return path_exists(self.spark, f"{self.root}/{self.MARKER}")
 
     def read_full(self) -> DataFrame:
         return self.spark.read.schema(STORE_SCHEMA).parquet(self.root)
@@ -117,7 +126,9 @@ class SnapshotStore:
         rows = (snapshots.groupBy("station", "day").agg(F.first("data").alias("data"))
                 .select("data", F.lit(None).cast("string").alias("source_fetch_id"),
                         F.lit(None).cast("long").alias("source_fetched_at"), "station", "day"))
-        rows.write.mode("overwrite").partitionBy("station", "day").parquet(self.root)
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("station", "day").parquet(self.root))
+        touch(self.spark, f"{self.root}/{self.MARKER}")
 
     def upsert(self, batch: DataFrame) -> None:
         """Replace the days present in ``batch`` and leave every other day as it is.
