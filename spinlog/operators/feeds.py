@@ -18,6 +18,7 @@ from spinlog.functions.clock import clock_seconds, clock_suffix, page_date
 from spinlog.functions.documents import SONG_STRUCT, clock_document
 from spinlog.functions.timekeys import DAY, date_epoch
 from spinlog.operators.landing import clock_feed_songs, responses
+from spinlog.session import materialize
 
 ROLLOVER = ("PM", "AM")
 
@@ -90,10 +91,12 @@ def snapshot_pack(landing: DataFrame, meridiem: str = "ignore",
 
     A fetch whose page date and feed both parse but has no usable entries gets
     an empty list.  Every step is keyed by fetch_id, so one partitioning by
-    fetch_id serves the pairing, the rollover window and the packing.
+    fetch_id serves the pairing, the rollover window and the packing.  The
+    parsed pages and feeds each feed two branches, so they are computed once
+    into the checkpoint folder rather than parsed twice.
     """
-    pages = page_date_extract(landing)
-    feeds = clock_feeds(landing)
+    pages = materialize(page_date_extract(landing))
+    feeds = materialize(clock_feeds(landing))
     entries = day_rollover(clock_parse(
         feeds.select("fetch_id", "station", F.posexplode("songs").alias("pos", "e"))
              .select("fetch_id", "station", F.col("pos").cast("long").alias("pos"),

@@ -9,6 +9,7 @@ from spinlog.operators import charts as C
 from spinlog.operators import counts as N
 from spinlog.operators import plays as P
 from spinlog.plans import CHART_TIME, HISTORICAL_CHART_TIME
+from spinlog.session import materialize
 from spinlog.sources.tables import TableFolder
 
 
@@ -91,4 +92,4 @@ def network_chart(spark: SparkSession, folder: str, as_of: int = CHART_TIME,
 
 def chart_week_over_week(spark: SparkSession, folder: str, as_of: int = CHART_TIME) -> DataFrame:
     """Rank movement between last week's and this week's charts."""
-    return C.chart_week_over_week(_plays(spark, folder), as_of)
+    return C.chart_week_over_week(materialize(_plays(spark, folder)), as_of)

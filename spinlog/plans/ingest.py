@@ -9,7 +9,7 @@ from spinlog.operators import feeds as FD
 from spinlog.operators import ingest as IG
 from spinlog.operators import landing as LD
 from spinlog.plans import CHART_TIME
-from spinlog.session import work_folder
+from spinlog.session import materialize, work_folder
 from spinlog.sources.store import SnapshotStore, VersionedTable
 from spinlog.sources.tables import TableFolder
 
@@ -140,7 +140,7 @@ def snapshot_upsert(spark: SparkSession, folder: str, store: str | None = None)
     """The whole store after the landed range responses are applied (written, then read)."""
     t = TableFolder(spark, folder)
     s = _seeded_store(spark, t, store)
-    s.upsert(IG.range_feed_ingest(t.landing).select("station", "day", "data"))
+    s.upsert(materialize(IG.range_feed_ingest(t.landing).select("station", "day", "data")))
     return s.read()
 
 
@@ -171,7 +171,7 @@ def stations_of_feed_full(stations: DataFrame, feed: str) -> DataFrame:
 def refetch_loss_report(spark: SparkSession, folder: str) -> DataFrame:
     """Play counts of stored range days before and after their landed replacement."""
     t = TableFolder(spark, folder)
-    return IG.refetch_loss_report(t.snapshots, IG.range_feed_ingest(t.landing))
+    return IG.refetch_loss_report(t.snapshots, materialize(IG.range_feed_ingest(t.landing)))
 
 
 def backfill_catchup(spark: SparkSession, folder: str, as_of: int = CHART_TIME,

@@ -10,15 +10,17 @@ from spinlog.operators import playlists as L
 from spinlog.operators import plays as P
 from spinlog.operators import resolve as R
 from spinlog.plans import CHART_TIME
-from spinlog.session import work_folder
+from spinlog.session import materialize, work_folder
 from spinlog.sources.store import VersionedTable
 from spinlog.sources.tables import PLAYLISTS, TRACK_CACHE, TableFolder
 
 
 def _charts(t: TableFolder, as_of: int, snapshots: DataFrame | None = None) -> DataFrame:
+    """Chart rows, computed once: resolution reads them in several branches."""
     specs = t.chart_specs
     snaps = t.snapshots if snapshots is None else snapshots
-    return C.build_charts(P.play_log(snaps, t.stations), specs, as_of, C.largest_limit(specs))
+    return materialize(C.build_charts(P.play_log(snaps, t.stations), specs, as_of,
+                                      C.largest_limit(specs)))
 
 
 def _max_size(specs: DataFrame) -> int | None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on.  Times are epoch seconds handled with integer
 # arithmetic, but the session zone is pinned to UTC so that any date rendering
@@ -66,3 +66,14 @@ def work_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared working area for one job run."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and continue from that copy.
+
+    Used where one intermediate result feeds several branches of a job: without
+    it Spark would recompute the whole lineage for each branch.  The copy lives
+    in ``spark.checkpoint.dir``, so it survives the loss of an executor.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

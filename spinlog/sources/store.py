@@ -1,9 +1,7 @@
 """Stores written by the jobs: the day-snapshot store and versioned tables.
 
-The snapshot store is Parquet partitioned by (station, day).  A day is one
-partition holding one document, so an upsert is a dynamic partition overwrite
-of exactly the days it carries: no read of the old store is needed, and a
-repeated upsert rewrites the same files with the same rows.
+The snapshot store is Parquet partitioned by day; an upsert rewrites exactly
+the days it touches (see ``SnapshotStore``).
 
 Tables that are replaced whole (the name cache, playlist contents, the
 playlist directory) are written as numbered versions, ``<root>/v=<n>``.
@@ -14,17 +12,20 @@ time is assumed.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 STORE_SCHEMA = T.StructType([
+    T.StructField("station", T.StringType()),
     T.StructField("data", T.StringType()),
     T.StructField("source_fetch_id", T.StringType()),
     T.StructField("source_fetched_at", T.LongType()),
-    T.StructField("station", T.StringType()),
     T.StructField("day", T.DateType()),
 ])
+STORE_COLUMNS = [f.name for f in STORE_SCHEMA]
 
 
 def _fs(spark: SparkSession, path: str):
@@ -97,7 +98,15 @@ class VersionedTable:
 
 
 class SnapshotStore:
-    """The day-snapshot store, partitioned by station and day."""
+    """The day-snapshot store: one document per (station, day), partitioned by day.
+
+    A day folder holds the documents of every station for that day, sorted by
+    station so a station filter skips row groups.  An upsert rewrites only the
+    days it touches: the new content of those days (stored rows of other
+    stations plus the batch rows) is first written to a staging folder, then
+    swapped in by dynamic partition overwrite.  Repeating an interrupted upsert
+    recomputes the same content, so it is safe to retry.
+    """
 
     MARKER = "_STORE_CREATED"
 
@@ -116,6 +125,11 @@ class SnapshotStore:
         """The store in the snapshots table shape (station, day, data)."""
         return self.read_full().select("station", "day", "data")
 
+    def _write_days(self, rows: DataFrame, path: str, mode: str) -> None:
+        (rows.select(*STORE_COLUMNS).repartition("day").sortWithinPartitions("day", "station")
+         .write.mode("overwrite").option("partitionOverwriteMode", mode)
+         .partitionBy("day").parquet(path))
+
     def seed(self, snapshots: DataFrame) -> None:
         """Create the store from a snapshots table unless it already exists.
 
@@ -124,26 +138,30 @@ class SnapshotStore:
         if self.exists():
             return
         rows = (snapshots.groupBy("station", "day").agg(F.first("data").alias("data"))
-                .select("data", F.lit(None).cast("string").alias("source_fetch_id"),
-                        F.lit(None).cast("long").alias("source_fetched_at"), "station", "day"))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy("station", "day").parquet(self.root))
+                .select("station", "data", F.lit(None).cast("string").alias("source_fetch_id"),
+                        F.lit(None).cast("long").alias("source_fetched_at"), "day"))
+        self._write_days(rows, self.root, "static")
         touch(self.spark, f"{self.root}/{self.MARKER}")
 
     def upsert(self, batch: DataFrame) -> None:
-        """Replace the days present in ``batch`` and leave every other day as it is.
+        """Replace the (station, day) documents in ``batch``; leave every other one as it is.
 
         ``batch`` has station, day, data and optionally source_fetch_id and
         source_fetched_at, at most one row per (station, day).
         """
         cols = set(batch.columns)
         rows = batch.select(
-            "data",
+            "station", "data",
             (F.col("source_fetch_id") if "source_fetch_id" in cols
              else F.lit(None).cast("string")).alias("source_fetch_id"),
             (F.col("source_fetched_at") if "source_fetched_at" in cols
              else F.lit(None).cast("long")).alias("source_fetched_at"),
-            "station", "day")
-        (rows.repartition("station", "day").write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic")
-             .partitionBy("station", "day").parquet(self.root))
+            "day")
+        staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
+        days = rows.select("day").distinct()
+        stored = self.read_full().join(days, "day", "left_semi")
+        kept = stored.join(rows.select("station", "day"), ["station", "day"], "left_anti")
+        self._write_days(kept.unionByName(rows), staging, "static")
+        self._write_days(self.spark.read.schema(STORE_SCHEMA).parquet(staging), self.root, "dynamic")
+        fs, p = _fs(self.spark, staging)
+        fs.delete(p, True)
