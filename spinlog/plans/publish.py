@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spinlog.operators import charts as C
 from spinlog.operators import playlists as L
 from spinlog.operators import plays as P
+from spinlog.operators import matcher as M
 from spinlog.operators import resolve as R
 from spinlog.plans import CHART_TIME
 from spinlog.session import materialize, work_folder
@@ -184,3 +185,30 @@ def playlist_replace(spark: SparkSession, folder: str, as_of: int = CHART_TIME,
     targets = PublishTargets(spark, out or work_folder(spark, "publish"))
     publish(spark, TableFolder(spark, folder), targets, as_of)
     return targets.contents.read()
+
+
+def _matcher(t: TableFolder):
+    """The scorer trained on cached names outside the held-out share, and all labelled pairs."""
+    pairs = materialize(M.training_pairs(t.track_cache, t.track_catalog))
+    return M.fit_scorer(pairs.where(~M.held_out(pairs))), pairs
+
+
+def learned_track_matcher(spark: SparkSession, folder: str, as_of: int = CHART_TIME,
+                          min_score: float = 0.5) -> DataFrame:
+    """Learned picks for chart names that neither the cache nor the prefix search resolves."""
+    t = TableFolder(spark, folder)
+    model, _ = _matcher(t)
+    lookup = R.track_cache_lookup(_charts(t, as_of), t.track_cache)
+    misses = R.track_cache_misses(lookup)
+    found = R.catalog_prefix_match(misses, t.track_catalog)
+    rest = misses.join(found, R.KEYS, "left_anti").select(*R.KEYS)
+    played = lookup.join(rest, R.KEYS, "left_semi").select(*R.KEYS, "artist", "song").distinct()
+    scored = M.score(model, M.with_features(M.candidates(played, t.track_catalog)))
+    return M.best_pick(rest, scored, min_score)
+
+
+def learned_matcher_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Top-1 accuracy of the learned scorer on held-out cached names."""
+    t = TableFolder(spark, folder)
+    model, pairs = _matcher(t)
+    return M.top1_accuracy(M.score(model, pairs.where(M.held_out(pairs))))
