@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from spinlog.functions.tiebreak import week_number, weekly_hash
 from spinlog.functions.timekeys import WEEK
 from spinlog.operators.counts import count_plays, counts_by_period, trailing_window
+from spinlog.session import materialize
 
 
 def song_order(tiebreak: str | None = None) -> list[Column]:
@@ -21,19 +22,46 @@ def song_order(tiebreak: str | None = None) -> list[Column]:
     return order + [F.col("artist").asc_nulls_first(), F.col("song").asc_nulls_first()]
 
 
+def number_in_order(df: DataFrame, by: list[str], order: list[Column],
+                    col: str = "rank") -> DataFrame:
+    """Number the rows of each ``by`` group 1, 2, ... in ``order``, without a per-group task.
+
+    A window partitioned by the group would sort a whole group in one task, so
+    one hot group (a station with a third of all songs) would stall the job.
+    Instead the rows are range-partitioned and sorted on (group, order), which
+    splits a large group over many tasks; each row's position within its task
+    is kept in a checkpointed copy, and a row's number is its position plus the
+    count of the group's rows in earlier tasks.  That count comes from a table
+    of at most (tasks + groups) rows.  ``order`` must be total within a group.
+    """
+    keys = [F.col(c).asc() for c in by] + list(order)
+    placed = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+              .withColumn("_task", F.spark_partition_id())
+              .withColumn("_pos", F.monotonically_increasing_id()))
+    placed = materialize(placed)
+    per_task = placed.groupBy("_task", *by).agg(F.count(F.lit(1)).alias("_n"),
+                                                F.min("_pos").alias("_first"))
+    earlier = Window.partitionBy(*by).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_task.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    out = placed.join(offsets.select("_task", *by, "_before", "_first"), ["_task", *by])
+    number = (F.col("_before") + F.col("_pos") - F.col("_first") + F.lit(1)).cast("long")
+    return out.withColumn(col, number).drop("_task", "_pos", "_before", "_first")
+
+
 def rank_songs(counts: DataFrame, by: list[str], tiebreak: str | None = None,
                limit: int | None = None, rank_col: str = "rank") -> DataFrame:
     """Number songs 1, 2, ... per ``by`` group in chart order.
 
     With a literal ``limit`` Spark plans a group limit that keeps only the top
     rows of each group on the map side, so only ``limit`` rows per group and
-    map task cross the shuffle.
+    map task cross the shuffle.  Without a limit every song keeps a rank, and
+    the numbering is spread over many tasks (see ``number_in_order``).
     """
+    if limit is None:
+        return number_in_order(counts, by, song_order(tiebreak), rank_col)
     w = Window.partitionBy(*by).orderBy(*song_order(tiebreak))
     ranked = counts.withColumn(rank_col, F.row_number().over(w).cast("long"))
-    if limit is not None:
-        ranked = ranked.where(F.col(rank_col) <= F.lit(int(limit)))
-    return ranked
+    return ranked.where(F.col(rank_col) <= F.lit(int(limit)))
 
 
 def with_weekly_tiebreak(df: DataFrame, as_of: int, col: str = "tiebreak") -> DataFrame:
