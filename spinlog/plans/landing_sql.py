@@ -230,3 +230,42 @@ SELECT station, kind, fetch_id, reason FROM (
   FROM rows r)
 WHERE reason IS NOT NULL
 """
+
+
+def _range_plays(source: str, text: str) -> str:
+    """Titled events of range documents in ``source`` (station, day, ``text``)."""
+    return f"""
+  SELECT d.station, d.day, e.value->>'artist' AS artist, e.value->>'title' AS song,
+         CASE WHEN json_type(e.value->'id') IN ('BIGINT', 'UBIGINT')
+                   OR (json_type(e.value->'id') = 'VARCHAR'
+                       AND regexp_full_match(e.value->>'id', '[0-9]+'))
+              THEN TRY_CAST(e.value->>'id' AS BIGINT) END AS play_time
+  FROM {source} d, json_each(TRY_CAST(d.{text} AS JSON), '$.events') e
+  WHERE json_type(TRY_CAST(d.{text} AS JSON), '$.events') = 'ARRAY'
+    AND e.value->>'title' IS NOT NULL AND e.value->>'title' <> ''"""
+
+
+REFETCH_LOSS_REPORT_SQL = LANDING_CTE + f""",
+replaced AS (
+  SELECT w.station, w.day, w.body FROM range_winners w
+  WHERE EXISTS (SELECT 1 FROM snapshots s WHERE s.station = w.station AND s.day = w.day)
+),
+old_docs AS (
+  SELECT DISTINCT s.station, s.day, s.data FROM snapshots s
+  JOIN replaced r ON r.station = s.station AND r.day = s.day
+),
+before AS ({_range_plays('old_docs', 'data')}),
+after AS ({_range_plays('replaced', 'body')}),
+per_play AS (
+  SELECT station, day, artist, song, play_time, sum(b) AS nb, sum(a) AS na FROM (
+    SELECT station, day, artist, song, play_time, 1 AS b, 0 AS a FROM before
+    UNION ALL SELECT station, day, artist, song, play_time, 0, 1 FROM after)
+  GROUP BY ALL
+)
+SELECT r.station, r.day,
+       coalesce(sum(p.nb), 0)::BIGINT AS plays_before,
+       coalesce(sum(p.na), 0)::BIGINT AS plays_after,
+       coalesce(sum(greatest(p.nb - p.na, 0)), 0)::BIGINT AS lost
+FROM replaced r LEFT JOIN per_play p ON p.station = r.station AND p.day = r.day
+GROUP BY r.station, r.day
+"""

@@ -32,6 +32,7 @@ CASES = [
     (ingest.backfill_windows, Q.BACKFILL_WINDOWS_SQL),
     (ingest.backfill_plan, Q.BACKFILL_PLAN_SQL),
     (ingest.landing_validate, Q.LANDING_VALIDATE_SQL),
+    (ingest.refetch_loss_report, Q.REFETCH_LOSS_REPORT_SQL),
 ]
 
 
