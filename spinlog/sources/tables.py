@@ -75,9 +75,24 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry whole JSON documents, parsed right after the scan.
+DOCUMENT_TABLES = {"snapshots"}
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table of a table folder with its fixed schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    """Read one table of a table folder with its fixed schema.
+
+    A document table whose files come back in fewer splits than the session
+    has cores (a few large row groups) is spread round-robin first, so that
+    parsing its documents uses every core.  A large table already has many
+    more splits than cores and is read as it is.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    if name in DOCUMENT_TABLES:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 class TableFolder:
