@@ -269,3 +269,40 @@ SELECT r.station, r.day,
 FROM replaced r LEFT JOIN per_play p ON p.station = r.station AND p.day = r.day
 GROUP BY r.station, r.day
 """
+
+
+def _over_updated_store(sql: str) -> str:
+    """``sql`` (a statement over ``snapshots``) evaluated over the store after both ingests.
+
+    The updated store keeps every stored day that no landed fetch replaces and
+    takes the winning clock document or range body for the others.
+    """
+    updated = """,
+updated_store AS (
+  SELECT station, day, data FROM (SELECT DISTINCT station, day, data FROM snapshots) s
+  WHERE NOT EXISTS (SELECT 1 FROM clock_winners c WHERE c.station = s.station AND c.day = s.day)
+    AND NOT EXISTS (SELECT 1 FROM range_winners r WHERE r.station = s.station AND r.day = s.day)
+  UNION ALL
+  SELECT station, day, CAST(to_json({'data': {'songs': songs}}) AS VARCHAR) FROM clock_winners
+  UNION ALL
+  SELECT station, day, body FROM range_winners
+),
+"""
+    body = sql.replace("\nWITH docs AS", "docs AS", 1)
+    body = body.replace("FROM snapshots s JOIN stations st", "FROM updated_store s JOIN stations st", 1)
+    return LANDING_CTE + updated + body
+
+
+def _statements():
+    from spinlog.plans import oracle_sql as Q
+    return Q.CHART_BUILD_SQL, Q.PLAYLIST_PUBLISH_SQL, Q.COUNTS_ALL_TIME_SQL
+
+
+_CHARTS, _PUBLISH, _ALL_TIME = _statements()
+
+# One scheduled run: publishing over the store after ingesting all of landing.
+HOURLY_RUN_SQL = _over_updated_store(_PUBLISH)
+# Charts rebuilt over the store after the landed responses are applied.
+INCREMENTAL_REFRESH_SQL = _over_updated_store(_CHARTS)
+# All-time counts over the store after the landed responses are applied.
+STREAMING_PLAY_COUNTS_SQL = _over_updated_store(_ALL_TIME)
