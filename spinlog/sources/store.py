@@ -158,8 +158,12 @@ class SnapshotStore:
              else F.lit(None).cast("long")).alias("source_fetched_at"),
             "day")
         staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
-        days = rows.select("day").distinct()
-        stored = self.read_full().join(days, "day", "left_semi")
+        # The touched days, at most one per calendar day in the batch, become a
+        # literal partition filter so the store scan reads only those folders.
+        days = [r["day"] for r in rows.select("day").distinct().collect() if r["day"] is not None]
+        if not days:
+            return
+        stored = self.read_full().where(F.col("day").isin(days))
         kept = stored.join(rows.select("station", "day"), ["station", "day"], "left_anti")
         self._write_days(kept.unionByName(rows), staging, "static")
         self._write_days(self.spark.read.schema(STORE_SCHEMA).parquet(staging), self.root, "dynamic")
