@@ -88,9 +88,13 @@ class VersionedTable:
         """Write ``df`` as the next version and return its number."""
         current = self.latest_version()
         v = 0 if current is None else current + 1
-        df.write.mode("overwrite").parquet(f"{self.root}/v={v}")
+        self.save_as(df, v)
         return v
 
+    def save_as(self, df: DataFrame, version: int) -> None:
+        """Write ``df`` as the given version, replacing an unfinished or earlier write of it."""
+        df.write.mode("overwrite").parquet(f"{self.root}/v={version}")
+
     def seed(self, df: DataFrame) -> None:
         """Save ``df`` as the first version when the table has none yet."""
         if self.latest_version() is None:
