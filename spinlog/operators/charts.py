@@ -92,18 +92,20 @@ def build_charts(plays: DataFrame, specs: DataFrame, as_of: int,
                  max_limit: int | None = None) -> DataFrame:
     """Every chart of ``specs`` (spec_no, station, period, tiebreak, candidate_limit).
 
-    All periods are counted in one pass over the play log.  Specs with a
-    candidate limit are ranked with a literal group limit (``max_limit``, the
-    largest limit among them) so their ranking stays map-side; unlimited specs
-    get a full ranking.
+    All periods are counted in one pass over the play log, and the counted rows
+    are kept once for both rankings.  Specs with a candidate limit are ranked
+    with a literal group limit (``max_limit``, the largest limit among them) so
+    their ranking stays map-side; unlimited specs get a full ranking spread
+    over many tasks.
     """
     counts = counts_by_period(plays, as_of, specs)
     chart_rows = counts.join(
         specs.select("spec_no", "station", "period", "tiebreak", "candidate_limit"),
         ["station", "period"])
-    chart_rows = chart_rows.withColumn(
+    # Both the limited and the unlimited rankings read these rows: compute once.
+    chart_rows = materialize(chart_rows.withColumn(
         "tb", F.when(F.col("tiebreak"), weekly_hash(F.col("artist"), F.col("song"),
-                                                    week_number(as_of))))
+                                                    week_number(as_of)))))
     cols = ["spec_no", "rank", "artist", "song", "play_count"]
     unlimited = rank_songs(chart_rows.where(F.col("candidate_limit").isNull()),
                            ["spec_no"], "tb")
