@@ -46,6 +46,8 @@ ACCENTED, UNACCENTED = _latin_letters()
 def transliterate(c: Column) -> Column:
     """Replace accented Latin letters by their base letter ('Ørbît' keeps 'rbit', 'Café' -> 'Cafe')."""
     return F.translate(c, ACCENTED, UNACCENTED)
+
+
 FEATURES = ["edit_similarity", "word_jaccard", "exact_title", "name_is_prefix",
             "candidate_is_prefix", "same_artist_case", "length_ratio", "popularity_share"]
 
