@@ -69,11 +69,13 @@ def work_folder(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and continue from that copy.
+    """Compute ``df`` once into a table in the shared folder and continue from that copy.
 
     Used where one intermediate result feeds several branches of a job: without
-    it Spark would recompute the whole lineage for each branch.  The copy lives
-    in ``spark.checkpoint.dir``, so it survives the loss of an executor.
+    it Spark would recompute the whole lineage for each branch.  The table lies
+    under ``spark.checkpoint.dir``, so it survives the loss of an executor.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    folder = work_folder(spark, "table")
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
