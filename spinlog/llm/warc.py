@@ -50,10 +50,11 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
         F.col("kind"), F.col("url"), F.col("page_id"), date, F.col("digest"), F.col("length"), refers_to).alias("header"))
      .write.parquet(f"{folder}/{HEADERS}"))
     # Only one row of each digest keeps its payload, so copies never travel.
-    keepers = firsts.select(F.col("digest").alias("kept_digest"), F.col("first_id").alias("kept_id"))
-    stored = records.withColumn("digest", F.sha2("payload", 256)).join(
-        keepers, F.col("page_id").eqNullSafe(F.col("kept_id")) & (F.col("digest") == F.col("kept_digest")), "left_semi")
-    stored.select("digest", "payload").dropDuplicates(["digest"]).write.parquet(f"{folder}/{PAYLOADS}")
+    key = lambda page: F.coalesce(page.cast("string"), F.lit("")).alias("key")
+    keepers = firsts.select(key(F.col("first_id")), "digest")
+    stored = records.select(key(F.col("page_id")), F.sha2("payload", 256).alias("digest"), "payload")
+    (stored.join(keepers, ["key", "digest"], "left_semi").dropDuplicates(["key", "digest"]).select("digest", "payload")
+     .write.option("compression", "zstd").option("parquet.compression.codec.zstd.level", "9").parquet(f"{folder}/{PAYLOADS}"))
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
