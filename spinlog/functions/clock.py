@@ -14,7 +14,7 @@ from spinlog.functions.timekeys import date_epoch
 
 # The element whose options list the feed's dates, and its options.  An option
 # ends at its closing tag, the next option or the end of the element.
-DATE_SELECT = (r"(?is)<([a-z][a-z0-9]*)\b[^>]*?\bid\s*=\s*[\"']?playlist-select[\"']?"
+DATE_SELECT = (r"(?is)<([a-z][a-z0-9]*)\b[^>]*?\sid\s*=\s*[\"']?playlist-select[\"']?"
                r"(?:\s[^>]*)?>(.*?)</\1\s*>")
 OPTION = r"(?is)<option\b[^>]*>(.*?)(?:</option\s*>|(?=<option\b)|\z)"
 TAG = r"<[^>]*>"

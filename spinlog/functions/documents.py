@@ -19,11 +19,17 @@ CLOCK_FEED = "struct<songs:array<struct<artist:string,song:string,date:string>>>
 
 SONG_STRUCT = "struct<artist_name:string,song_name:string,last_played:bigint>"
 
-_DIGITS = r"^[0-9]+$"
+_INTEGER = r"^-?[0-9]+\z"
 
 
 def parse(c: Column, schema: str) -> Column:
-    return F.from_json(c, schema, JSON_OPTIONS)
+    """The one JSON object that a text holds; NULL if anything follows it.
+
+    Spark's reader stops after the first object.  As the only element of an
+    array, the object is read together with whatever comes after it.
+    """
+    whole = F.from_json(F.concat(F.lit("["), c, F.lit("]")), f"array<{schema}>", JSON_OPTIONS)
+    return F.when(F.size(whole) == 1, F.get(whole, F.lit(0)))
 
 
 def clock_songs(data: Column) -> Column:
@@ -37,8 +43,8 @@ def range_events(body: Column) -> Column:
 
 
 def digits_to_long(c: Column) -> Column:
-    """A text of decimal digits as BIGINT; anything else (or overflow) is NULL."""
-    return F.when(c.rlike(_DIGITS), c.try_cast("long"))
+    """A text of decimal digits, with or without a minus, as BIGINT; anything else (or overflow) is NULL."""
+    return F.when(c.rlike(_INTEGER), c.try_cast("long"))
 
 
 def clock_document(songs: Column) -> Column:

@@ -11,8 +11,8 @@ DEFAULT_BACKFILL_FROM = "2013-08-01"
 
 
 def utc_day(epoch: Column) -> Column:
-    """UTC calendar date of an epoch second."""
-    return F.date_from_unix_date(F.floor(epoch / F.lit(DAY)).cast("int"))
+    """UTC calendar date of an epoch second; NULL beyond the range of dates."""
+    return F.date_from_unix_date(F.floor(epoch / F.lit(DAY)).try_cast("int"))
 
 
 def day_start(epoch: Column) -> Column:
@@ -42,7 +42,7 @@ def shifted_years(play_time: Column) -> Column:
     on_boundary = prev == year_start(y)
     return F.when(play_time.isNull(), F.array().cast("array<string>")).otherwise(
         F.when(on_boundary, F.array(y.cast("string"), (y - 1).cast("string")))
-         .otherwise(F.array(y.cast("string"))))
+         .otherwise(F.array_compact(F.array(y.cast("string")))))
 
 
 def shifted_year_bounds(year: int) -> tuple[int, int]:

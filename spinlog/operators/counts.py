@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinlog.functions.timekeys import DAY, calendar_year_bounds, shifted_year_bounds, shifted_years
+from spinlog.functions.timekeys import DAY, calendar_year_bounds, shifted_year_bounds, shifted_years, utc_day
 
 SONG_KEY = ["station", "artist", "song"]
 
@@ -53,7 +53,7 @@ def counts_year(plays: DataFrame, year: int, bounds: str = "shifted") -> DataFra
 
 def counts_calendar_years(plays: DataFrame, years: list[int]) -> DataFrame:
     """Half-open calendar-year counts for several years in one pass."""
-    year = F.year(F.date_from_unix_date(F.floor(F.col("play_time") / DAY).cast("int")))
+    year = F.year(utc_day(F.col("play_time")))
     return count_plays(plays.withColumn("year", year),
                        year.isin(list(years)), ["year"] + SONG_KEY)
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from spinlog.functions.documents import clock_songs, digits_to_long, range_events
 
 PLAY_COLUMNS = ["station", "artist", "song", "play_time"]
+PLAY_SCHEMA = "station string, artist string, song string, play_time long"
 FEEDS = ("clock", "range")
 
 
@@ -55,9 +56,19 @@ def range_snapshot_plays(snapshots: DataFrame, stations: DataFrame) -> DataFrame
 
 
 def snapshot_plays(snapshots: DataFrame, stations: DataFrame) -> DataFrame:
-    """Plays of both feed shapes with their snapshot day, before de-duplication."""
-    return clock_snapshot_plays(snapshots, stations).unionByName(
-        range_snapshot_plays(snapshots, stations))
+    """Plays of both feed shapes with their snapshot day, before de-duplication.
+
+    Each document is read once and parsed by its station's feed.
+    """
+    feeds = stations.where(F.col("feed").isin(*FEEDS)).select("station", "feed").distinct()
+    play = lambda artist, song, time: F.struct(artist.alias("artist"), song.alias("song"), time.alias("play_time"))
+    clock = F.transform(clock_songs(F.col("data")), lambda e: play(e.artist_name, e.song_name, e.last_played))
+    titled = F.filter(range_events(F.col("data")), lambda e: e.title != "")
+    ranged = F.transform(titled, lambda e: play(e.artist, e.title, digits_to_long(e.id)))
+    plays = F.when(F.col("feed") == "clock", clock).when(F.col("feed") == "range", ranged)
+    return (snapshots.join(feeds, "station")
+            .select("station", "day", F.explode(plays).alias("e"))
+            .select("station", "day", "e.artist", "e.song", "e.play_time"))
 
 
 def plays_union(snapshots: DataFrame, stations: DataFrame) -> DataFrame:

@@ -197,7 +197,7 @@ def learned_track_matcher(spark: SparkSession, folder: str, as_of: int = CHART_T
                           min_score: float = 0.5) -> DataFrame:
     """Learned picks for chart names that neither the cache nor the prefix search resolves."""
     t = TableFolder(spark, folder)
-    model, _ = _matcher(t)
+    model = M.fit_scorer(materialize(M.training_pairs(t.track_cache, t.track_catalog)))
     lookup = R.track_cache_lookup(_charts(t, as_of), t.track_cache)
     misses = R.track_cache_misses(lookup)
     found = R.catalog_prefix_match(misses, t.track_catalog)
