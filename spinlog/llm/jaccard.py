@@ -53,7 +53,7 @@ def describe(docs: DataFrame, id_col: str, text_col: str, width: int, similarity
     def make():
         from zstandard import ZstdCompressor
 
-        pack = ZstdCompressor(level=3)
+        pack = ZstdCompressor(level=1)
 
         def work(ids, texts):
             texts = [ascii_lower(t) for t in texts]
@@ -134,10 +134,11 @@ def candidates(sets: DataFrame, similarity: Fraction) -> DataFrame:
     pairs = probes.join(entries.withColumnsRenamed(names), ["shingle", "block"])
     most = F.floor((F.col("n") + F.col("n_b")) * ((1 - s) / (1 + s)) + 1e-6)  # shingles in one set only
     differ = sum((F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("sketch_b", F.lit(i)))) for i in range(SKETCH)), F.lit(0))
+    # Each pair is found by the first shingle that it shares: all before that are in one set only.
     ordered = (F.col("n") < F.col("n_b")) | ((F.col("n") == F.col("n_b")) & (F.col("id") < F.col("id_b")))
     return pairs.where(
         ordered & (F.col("component") != F.col("component_b")) & (F.col("n") >= F.col("n_b") * (s - 1e-9))
-        & (F.abs(F.col("place") - F.col("place_b")) <= most) & (differ <= most)
+        & (F.col("place") + F.col("place_b") <= most) & (differ <= most)
     ).select(F.col("id").alias("a"), F.col("id_b").alias("b")).distinct()
 
 

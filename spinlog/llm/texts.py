@@ -25,10 +25,7 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 def ascii_lower(text: str) -> str:
     """Lower-case A-Z only; other letters stay as they are."""
-    return text.lower() if text.isascii() else text.translate(_LOWER)
-
-
-_LOWER = {upper: upper + 32 for upper in range(65, 91)}
+    return text.encode().lower().decode()
 
 
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
