@@ -180,7 +180,8 @@ def score(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: s
 
     base = F.log10((F.col("n_training") + 1) / F.lit(float(n_training + different + 1)))
     scored = materialize(_with_scores(words, tree).withColumn("base", base).withColumn("known", (F.col("n_training") > 0).cast("int")))
-    frequent = scored.where(F.col("n") * FREQUENT >= n_all).select("word", "known", "base", "model").toArrow().to_pydict()
+    # The end is in every text, however small its share of the tokens is.
+    frequent = scored.where((F.col("n") * FREQUENT >= n_all) | (F.col("word") == "")).select("word", "known", "base", "model").toArrow().to_pydict()
     common = spark.sparkContext.broadcast(frequent)
 
     def make():

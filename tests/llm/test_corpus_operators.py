@@ -154,6 +154,14 @@ def test_language_model_counts_and_probabilities(spark):
         assert row.score < 0
 
 
+def test_language_model_scores_one_long_text(spark):
+    from pyspark.sql import functions as F
+
+    text = " ".join(f"w{k % 50}" for k in range(100_000))
+    row, = language_model.score(spark.createDataFrame([(1, text)], "doc_id long, text string"), F.lit(True)).collect()
+    assert (row.n_tokens, row.n_known, row.train_tokens) == (100_001, 100_001, 100_001)
+
+
 def test_empty_tables(spark):
     none = documents(spark).where("false")
     pages = spark.createDataFrame([], "page_id long, url string, html string")
