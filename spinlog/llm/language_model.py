@@ -1,163 +1,164 @@
 """Scoring texts with a context tree over bytes, weighted over all depths.
 
-A text is a sequence of words and an end.  Each word is spelled byte by byte and
-each byte bit by bit; what is known of a bit is the bits before it and up to
-``DEPTH`` bytes before these.  Every such context counts its zeros and ones over
-all training texts.  The estimates of all depths are mixed by how well each
-explains what it has seen, with the shorter contexts standing in for rare ones.
-
-Since a word's probability depends on the word alone, the corpus is scored as its
-vocabulary, and documents get the sums by a join.
+A text is its bytes and an end.  Each byte is spelled bit by bit; what is known of
+a bit is the bits before it and up to ``DEPTH`` bytes before these.  Every such
+context counts its zeros and ones over all training texts.  The estimates of all
+depths are mixed by how well each explains what it has seen, with the shorter
+contexts standing in for rare ones.
+
+A byte's probability depends on the ``DEPTH`` bytes before it alone.  So the tree
+is grown and read on the table of different byte sequences of that length and one
+more, its contexts being rows of tables, and texts get the sums by a join.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinlog.llm.texts import ascii_lower, map_texts, mixed, numbered, on_workers, word_hashes
+from spinlog.llm.texts import ascii_lower, map_texts, mixed, numbered, word_hashes
 from spinlog.session import materialize
 
-#: Bytes of context, and slots for the contexts of each depth.  Contexts that fall
-#: into one slot share their counts, so the tree has a fixed size.
+#: Bytes of context.  A sequence of one more byte fits into 64 bits up to a depth of 6.
 DEPTH = 4
-SLOTS = 1 << 19
-#: Words that make up at least this part of all are looked up without a join; so there are at most as many.
-FREQUENT = 1 << 16
-_STOP = 0x20  # ends each word; no word has it
+#: Words and sequences that make up at least this part of all are looked up without a join; so there are at most as many.
+FREQUENT, FREQUENT_SEQUENCES = 1 << 16, 1 << 20
+#: Begins and ends each text; UTF-8 doesn't use it.
+_EDGE = b"\xff"
+#: Positions of a text that are worked on at once.
+_PIECE = 1 << 21
 
 
-def contexts(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The slots of every bit of some words, one row for each depth; the bits; and the word of each bit."""
-    raw = [w.encode() + b"\x20" for w in words]
-    text = np.frombuffer(b"\x20" * DEPTH + b"".join(raw), np.uint8).astype(np.uint64)
+def sequences(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every byte of some texts and their ends, with the bytes before it in the higher places; and the text of each."""
+    raw = [_EDGE * DEPTH + t.encode() + _EDGE for t in texts]
     lengths = np.fromiter(map(len, raw), np.int64, len(raw))
-    owner = np.repeat(np.arange(len(raw)), lengths)
-    inside = np.arange(len(owner)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    own = text[DEPTH:]
-    node = (np.uint64(256) + own[:, None]) >> np.arange(8, 0, -1, dtype=np.uint64)
-    bits = (own[:, None] >> np.arange(7, -1, -1, dtype=np.uint64)) & np.uint64(1)
-    slots, before = [], np.zeros(len(own), np.uint64)
-    for depth in range(DEPTH + 1):
-        if depth:
-            byte = np.where(inside >= depth, text[DEPTH - depth : len(text) - depth], np.uint64(_STOP))
-            before = mixed(before + byte + np.uint64(1))
-        keys = mixed(before[:, None] ^ (node << np.uint64(55)))
-        slots.append((keys % np.uint64(SLOTS)).astype(np.int32).ravel() + depth * SLOTS)
-    return np.stack(slots), bits.ravel().astype(np.int8), np.repeat(owner, 8)
-
-
-def log_gamma(x: np.ndarray) -> np.ndarray:
+    ends, text = np.cumsum(lengths), np.frombuffer(b"".join(raw), np.uint8)
+    begins = ends - lengths
+    for start in range(DEPTH, len(text), _PIECE):
+        stop = min(start + _PIECE, len(text))
+        first, last = np.searchsorted(ends, [start, stop - 1], side="right")
+        some = slice(first, last + 1)
+        owner = np.repeat(np.arange(first, last + 1), np.minimum(ends[some], stop) - np.maximum(begins[some], start))
+        found = text[start:stop].astype(np.uint64)
+        inner = np.ones(len(found), bool)
+        for k in range(1, DEPTH + 1):
+            before = text[start - k : stop - k]
+            # Contexts end where the word begins.
+            inner &= (before != 0x20) & ((before < 9) | (before > 13)) & (before != _EDGE[0])
+            before = np.where(inner, before, 0x20)
+            found |= before.astype(np.uint64) << np.uint64(8 * k)
+        inside = np.arange(start, stop) - begins[owner] >= DEPTH
+        yield owner[inside], found[inside].view(np.int64)
+
+
+def log_gamma(x: Column) -> Column:
     """Stirling's series, after a shift to where it is exact enough."""
-    shift, y = np.zeros_like(x), x + 8
-    for k in range(8):
-        shift += np.log(x + k)
-    return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) - shift
-
-
-def weigh(slots: np.ndarray, parents: np.ndarray, zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each slot's own estimate of a one and its weight against longer contexts; zeros where nothing was seen.
-
-    The weight is the probability that the context's own estimate gives to all
-    its bits, against that which its longer contexts give to them.
-    """
-    order = np.argsort(slots)
-    slots, parents, a, b = slots[order], parents[order], zeros[order], ones[order]
-    block = log_gamma(a + 0.5) + log_gamma(b + 0.5) - log_gamma(a + b + 1) - np.log(np.pi)
-    own, weighted, depth = np.ones(len(slots)), block.copy(), slots // SLOTS
-    parent = np.searchsorted(slots, parents)
-    for level in range(DEPTH - 1, -1, -1):
-        longer, here = depth == level + 1, depth == level
-        below = np.bincount(parent[longer], weights=weighted[longer], minlength=len(slots))[here]
-        own[here] = 1 / (1 + np.exp(np.clip(below - block[here], -700, 700)))
-        weighted[here] = np.logaddexp(block[here], below) - np.log(2)
-    estimates, weights = np.zeros((2, SLOTS * (DEPTH + 1)), np.float32)
-    estimates[slots], weights[slots] = (b + 0.5) / (a + b + 1), own
-    return estimates, weights
-
-
-def word_scores(words: list[str], tree: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """The logarithm to base 10 of each word's probability.
-
-    From the shortest context on, each takes its weight of what is left, and the
-    longest that training has seen takes the rest.
-    """
-    if not words:
-        return np.zeros(0)
-    slots, bits, owner = contexts(words)
-    estimates, weights = tree
-    one, left, last = np.zeros(len(bits)), np.ones(len(bits)), np.full(len(bits), 0.5)
-    for level in slots:
-        estimate = estimates[level].astype(float)
-        seen = estimate > 0
-        share = np.where(seen, left * weights[level], 0)
-        one += share * estimate
-        left -= share
-        last = np.where(seen, estimate, last)
-    one = np.clip(one + left * last, 1e-9, 1 - 1e-9)
-    return np.bincount(owner, weights=np.log10(np.where(bits == 1, one, 1 - one)), minlength=len(words))
-
-
-def chunks(items: list, letters: int = 400_000):
-    """Cut a list of words into parts of about so many letters."""
-    part, size = [], 0
-    for item in items:
-        part.append(item)
-        size += len(item) + 1
-        if size >= letters:
-            yield part
-            part, size = [], 0
-    if part:
-        yield part
+    y = x + 8
+    shift = F.log(reduce(lambda a, b: a * b, (x + k for k in range(8))))
+    return (y - 0.5) * F.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y * y * y) - shift
 
 
 def count_words(docs: DataFrame, text_col: str, training: Column) -> DataFrame:
-    """Every word of the corpus with its number in all and in training texts; the empty word stands for ends."""
+    """Every word of the corpus with its hash and its number in all and in training texts; the empty word stands for ends."""
     def make():
         def work(ids, texts, more):
             words, ends, distinct = numbered([ascii_lower(t) for t in texts])
             use = np.repeat(np.array(more["training"], bool), np.diff(ends, prepend=0))
-            return {"word": [*distinct, ""],
+            return {"word": [*distinct, ""], "hash": _word_keys([*distinct, ""]),
                     "n": np.append(np.bincount(words, minlength=len(distinct)), len(texts)),
                     "n_training": np.append(np.bincount(words[use], minlength=len(distinct)), sum(more["training"]))}
 
         return work
 
-    rows = docs.select(F.lit(0).alias("id"), F.col(text_col).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
-    counted = map_texts(rows, "id", "text", "word string, n long, n_training long", make, {"training": F.col("training")})
-    return counted.groupBy("word").agg(F.sum("n").alias("n"), F.sum("n_training").alias("n_training"))
-
-
-def grow_tree(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Count the bits of all training words in all contexts, and weigh these."""
-    import pyarrow as pa
-
-    on_workers(words.sparkSession)
-
-    def count(batches):
-        size = SLOTS * (DEPTH + 1)
-        totals, parents = np.zeros(2 * size), np.zeros(size, np.int32)
-        for batch in batches:
-            times = dict(zip(batch.column("word").to_pylist(), batch.column("n_training").to_pylist()))
-            for part in chunks(list(times)):
-                slots, bits, owner = contexts(part)
-                n = np.array([times[w] for w in part], float)[owner]
-                for depth, level in enumerate(slots):
-                    base = 2 * depth * SLOTS
-                    totals[base : base + 2 * SLOTS] += np.bincount(2 * level + bits - base, weights=n, minlength=2 * SLOTS)
-                    if depth:
-                        np.maximum.at(parents, level, slots[depth - 1])
-        totals = totals.reshape(size, 2)
-        found = np.flatnonzero(totals.any(axis=1))
-        for start in range(0, len(found), 100_000):
-            at = found[start : start + 100_000]
-            yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(parents[at]), pa.array(totals[at, 0]), pa.array(totals[at, 1])],
-                                             ["slot", "parent", "zeros", "ones"])
-
-    counted = words.where("n_training > 0").select("word", "n_training").mapInArrow(count, "slot int, parent int, zeros double, ones double")
-    nodes = counted.groupBy("slot").agg(F.max("parent").alias("parent"), F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones")).toArrow()
-    return weigh(*(nodes.column(c).to_numpy() for c in ("slot", "parent", "zeros", "ones")))
+    counted = map_texts(_rows(docs, F.lit(0), text_col, training), "id", "text", "word string, hash long, n long, n_training long",
+                        make, {"training": F.col("training")})
+    return counted.groupBy("word", "hash").agg(F.sum("n").alias("n"), F.sum("n_training").alias("n_training"))
+
+
+def count_sequences(docs: DataFrame, text_col: str, training: Column) -> DataFrame:
+    """Every sequence of ``DEPTH`` bytes and one more with its number in all and in training texts."""
+    def make():
+        def work(ids, texts, more):
+            use = np.array(more["training"], bool)
+            for owner, found in sequences([ascii_lower(t) for t in texts]):
+                for part in (True, False):
+                    distinct, n = np.unique(found[use[owner] == part], return_counts=True)
+                    yield {"sequence": distinct, "n": n, "n_training": n * part}
+
+        return work
+
+    counted = map_texts(_rows(docs, F.lit(0), text_col, training), "id", "text", "sequence long, n long, n_training long",
+                        make, {"training": F.col("training")})
+    return counted.groupBy("sequence").agg(F.sum("n").alias("n"), F.sum("n_training").alias("n_training"))
+
+
+def _rows(docs: DataFrame, key: Column, text_col: str, training: Column) -> DataFrame:
+    return docs.select(key.alias("id"), F.col(text_col).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
+
+
+def _word_keys(words: list[str]) -> np.ndarray:
+    """Hashes below zero, where no byte sequence is."""
+    return (word_hashes(words) | np.uint64(1 << 63)).view(np.int64)
+
+
+def _spelled(counted: DataFrame) -> DataFrame:
+    """Each sequence's last byte bit by bit: ``context`` has the bytes before it, then a one and its bits so far."""
+    byte, place = F.col("sequence").bitwiseAND(255), F.explode(F.sequence(F.lit(0), F.lit(7))).alias("place")
+    shifted = lambda by: F.expr(f"shiftright(256 + (sequence & 255), {by})")
+    return counted.select("*", place).select(
+        "sequence", "n_training", (F.col("sequence") - byte + shifted("8 - place")).alias("context"),
+        shifted("7 - place").bitwiseAND(1).alias("bit"))
+
+
+def grow_tree(counted: DataFrame) -> list[DataFrame]:
+    """The contexts of each depth, from none on, with their own estimate of a one and its weight against longer contexts.
+
+    The weight is the probability that the context's own estimate gives to all
+    its bits, against that which its longer contexts give to them.  Contexts
+    that no training text has are not ``seen``.
+    """
+    a, b = F.col("zeros"), F.col("ones")
+    seen = a + b > 0
+    own = F.when(seen, log_gamma(a + 0.5) + log_gamma(b + 0.5) - log_gamma(a + b + 1) - np.log(np.pi)).otherwise(0.0)
+    bits = [F.sum(F.when(F.col("bit") == k, F.col("n_training")).otherwise(0)).cast("double").alias(n) for k, n in enumerate(("zeros", "ones"))]
+    level = _spelled(counted).groupBy("context").agg(*bits).withColumn("own", own).withColumn("weight", F.lit(1.0)).withColumn("weighted", F.col("own"))
+    levels = [materialize(level)]
+    for depth in range(DEPTH - 1, -1, -1):
+        # Without its first byte, a context is one of those a byte shorter.
+        shorter = F.col("context").bitwiseAND((1 << 8 * (depth + 1)) - 1).alias("context")
+        level = levels[0].groupBy(shorter).agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("weighted").alias("below"))
+        apart = F.col("below") - F.col("own")
+        larger = F.greatest("own", "below") + F.log1p(F.exp(-F.abs(apart)))
+        levels.insert(0, materialize(
+            level.withColumn("own", own).withColumn("weight", 1 / (1 + F.exp(F.least(apart, F.lit(700.0)))))
+            .withColumn("weighted", larger - np.log(2)).drop("below")))
+    return [x.select("context", seen.alias("seen"), ((b + 0.5) / (a + b + 1)).alias("estimate"), "weight") for x in levels]
+
+
+def sequence_scores(counted: DataFrame) -> DataFrame:
+    """The logarithm to base 10 of the probability of each sequence's last byte after those before it.
+
+    From the shortest context on, each takes its weight of what is left, and the
+    longest that training has seen takes the rest.
+    """
+    mixture = None
+    for depth, level in enumerate(grow_tree(counted)):
+        if mixture is None:
+            level = level.select("*", F.lit(0.0).alias("one"), F.lit(1.0).alias("left"), F.lit(0.5).alias("last"))
+        else:
+            level = level.withColumn("shorter", F.col("context").bitwiseAND((1 << 8 * depth) - 1)).join(
+                mixture.withColumnRenamed("context", "shorter"), "shorter")
+        share = F.when(F.col("seen"), F.col("left") * F.col("weight")).otherwise(0.0)
+        mixture = level.select("context", (F.col("one") + share * F.col("estimate")).alias("one"), (F.col("left") - share).alias("left"),
+                               F.when(F.col("seen"), F.col("estimate")).otherwise(F.col("last")).alias("last"))
+    one = F.greatest(F.lit(1e-9), F.least(F.lit(1 - 1e-9), F.col("one") + F.col("left") * F.col("last")))
+    spelled = _spelled(counted).join(mixture.select("context", one.alias("one")), "context")
+    return spelled.groupBy("sequence").agg(F.sum(F.log10(F.when(F.col("bit") == 1, F.col("one")).otherwise(1 - F.col("one")))).alias("model"))
 
 
 def score(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -176,48 +177,67 @@ def score(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: s
     words = materialize(count_words(docs, text_col, training))
     totals = words.agg(F.sum("n"), F.sum("n_training"), F.count_if(F.col("n_training") > 0)).first()
     n_all, n_training, different = (x or 0 for x in totals)
-    tree = spark.sparkContext.broadcast(grow_tree(words))
+    counted = materialize(count_sequences(docs, text_col, training))
+    n_sequences = counted.agg(F.sum("n")).first()[0] or 0
+    modelled = materialize(counted.select("sequence", "n").join(sequence_scores(counted), "sequence"))
 
     base = F.log10((F.col("n_training") + 1) / F.lit(float(n_training + different + 1)))
-    scored = materialize(_with_scores(words, tree).withColumn("base", base).withColumn("known", (F.col("n_training") > 0).cast("int")))
+    scored = words.withColumn("base", base).withColumn("known", (F.col("n_training") > 0).cast("int"))
     # The end is in every text, however small its share of the tokens is.
-    frequent = scored.where((F.col("n") * FREQUENT >= n_all) | (F.col("word") == "")).select("word", "known", "base", "model").toArrow().to_pydict()
-    common = spark.sparkContext.broadcast(frequent)
+    frequent = scored.where((F.col("n") * FREQUENT >= n_all) | (F.col("word") == "")).select("word", "known", "base").toArrow().to_pydict()
+    usual = modelled.where(F.col("n") * FREQUENT_SEQUENCES >= n_sequences).orderBy("sequence").select("sequence", "model").toArrow()
+    common = spark.sparkContext.broadcast((frequent, usual["sequence"].to_numpy(), usual["model"].to_numpy()))
 
     def make():
-        table = {w: i for i, w in enumerate(common.value["word"])}
-        known, plain, model = (np.append(np.array(common.value[c], float), 0) for c in ("known", "base", "model"))
+        frequent, usual, model = common.value
+        table = {w: i for i, w in enumerate(frequent["word"])}
+        # A last entry above all sequences, so that every search ends inside.
+        usual, model = np.append(usual, np.iinfo(np.int64).max), np.append(model, 0)
+        known, plain = (np.append(np.array(frequent[c], float), 0) for c in ("known", "base"))
         end = table[""]
 
         def work(ids, texts, more):
-            numbers, ends, distinct = numbered([ascii_lower(t) for t in texts])
+            lowered = [ascii_lower(t) for t in texts]
+            numbers, ends, distinct = numbered(lowered)
             place = np.fromiter((table.get(w, -1) for w in distinct), np.int64, len(distinct))
             sums = []
-            for values in (known, plain, model):
+            for values in (known, plain):
                 running = np.concatenate([[0], np.cumsum(values[place][numbers] if len(distinct) else [])])
                 sums.append(np.diff(running[np.concatenate([[0], ends])]) + values[end])
             text = np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0))
             rare = place[numbers] < 0 if len(distinct) else np.zeros(0, bool)
             pairs, times = np.unique(text[rare] * len(distinct) + numbers[rare], return_counts=True)
-            hashes = word_hashes(distinct).view(np.int64)
             owner, word = pairs // max(1, len(distinct)), pairs % max(1, len(distinct))
-            # Rows of one text: its rare words to look up, and one row of its own with all else.
+            total, owners, keys, often = np.zeros(len(texts)), [owner], [_word_keys(distinct)[word]], [times]
+            for text, found in sequences(lowered):
+                at = np.searchsorted(usual, found)
+                hit = usual[at] == found
+                total += np.bincount(text, weights=np.where(hit, model[at], 0), minlength=len(texts))
+                order = np.lexsort((found[~hit], text[~hit]))
+                text, found = text[~hit][order], found[~hit][order]
+                new = np.flatnonzero((np.diff(text, prepend=-1) != 0) | (np.diff(found, prepend=-1) != 0))
+                owners.append(text[new])
+                keys.append(found[new])
+                often.append(np.diff(new, append=len(text)))
+            owner, keys, times = map(np.concatenate, (owners, keys, often))
+            # Rows of one text: its rare words and sequences to look up, and one row of its own with all else.
             checks = (word_hashes(texts) >> np.uint64(33)).astype(np.int32)
             own = np.array(ids, dtype=object)
             n, none = len(texts), [None] * len(owner)
             return {"id": [*own[owner], *ids], "check": np.concatenate([checks[owner], checks]),
-                   "hash": np.concatenate([hashes[word], mixed(word_hashes(texts) + np.uint64(1)).view(np.int64)]),
+                   "hash": np.concatenate([keys, mixed(word_hashes(texts) + np.uint64(1)).view(np.int64)]),
                    "times": np.concatenate([times, np.zeros(n, np.int64)]).astype(np.int32),
                    "own": [*none, *({"n": int(c), "known": k, "base": b, "model": m, "training": t} for c, k, b, m, t in zip(
-                       np.diff(ends, prepend=0) + 1, *sums, more["training"]))]}
+                       np.diff(ends, prepend=0) + 1, *sums, total, more["training"]))]}
 
         return work
 
     kind = docs.schema[id_col].dataType.simpleString()
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
-    parts = map_texts(rows, "id", "text", f"id {kind}, check int, hash long, times int, "
+    parts = map_texts(_rows(docs, F.col(id_col), text_col, training), "id", "text", f"id {kind}, check int, hash long, times int, "
                       "own struct<n: long, known: double, base: double, model: double, training: boolean>", make, {"training": F.col("training")})
-    looked_up = parts.join(scored.select("hash", "known", "base", "model"), "hash", "left")
+    values = scored.select("hash", "known", "base", F.lit(0.0).alias("model")).union(
+        modelled.select("sequence", F.lit(0), F.lit(0.0), "model"))
+    looked_up = parts.join(values, "hash", "left")
     whole = lambda name: F.sum(F.coalesce(f"own.{name}", F.col("times") * F.col(name), F.lit(0.0)))
     summed = looked_up.groupBy("id", "check").agg(
         F.count("own").alias("copies"), F.max("own.training").alias("training"), F.sum("own.n").alias("n_tokens"),
@@ -227,18 +247,3 @@ def score(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: s
             .select(F.col("id").alias(id_col), "training", each("n_tokens").cast("long").alias("n_tokens"),
                     F.round(each("n_known")).cast("long").alias("n_known"), F.lit(n_training).cast("long").alias("train_tokens"),
                     each("base_score").alias("base_score"), each("score").alias("score")))
-
-
-def _with_scores(words: DataFrame, tree) -> DataFrame:
-    """Add each word's hash and its score by the tree."""
-    import pyarrow as pa
-
-    def add(batches):
-        for batch in batches:
-            texts = batch.column("word").to_pylist()
-            scores = np.concatenate([word_scores(part, tree.value) for part in chunks(texts)]) if texts else np.zeros(0)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(word_hashes(texts).view(np.int64)), pa.array(scores)],
-                ["word", "n", "n_training", "hash", "model"])
-
-    return words.select("word", "n", "n_training").mapInArrow(add, "word string, n long, n_training long, hash long, model double")

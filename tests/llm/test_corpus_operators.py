@@ -162,6 +162,42 @@ def test_language_model_scores_one_long_text(spark):
     assert (row.n_tokens, row.n_known, row.train_tokens) == (100_001, 100_001, 100_001)
 
 
+def test_byte_sequences_are_scored_by_their_exact_contexts(spark):
+    rng = np.random.default_rng(3)
+    counts = {int.from_bytes(rng.integers(97, 109, language_model.DEPTH + 1).astype(np.uint8).tobytes()): int(rng.integers(0, 9)) for _ in range(3000)}
+    seen = Counter()
+    spelled = lambda s: [((s >> 8), (256 + s % 256) >> (8 - k), (s >> (7 - k)) & 1) for k in range(8)]
+    for s, n in counts.items():
+        for before, node, bit in spelled(s):
+            for depth in range(language_model.DEPTH + 1):
+                seen[depth, before % 256**depth, node, bit] += n
+    nodes = {k[:3] for k, n in seen.items() if n}
+    own = {k: math.lgamma(seen[*k, 0] + 0.5) + math.lgamma(seen[*k, 1] + 0.5) - math.lgamma(seen[*k, 0] + seen[*k, 1] + 1) - math.log(math.pi) for k in nodes}
+    below, weight = Counter(), {}
+    for depth, before, node in sorted(nodes, reverse=True):
+        k = depth, before, node
+        weight[k] = 1 if depth == language_model.DEPTH else 1 / (1 + math.exp(min(700, below[k] - own[k])))
+        weighted = own[k] if depth == language_model.DEPTH else np.logaddexp(own[k], below[k]) - math.log(2)
+        below[depth - 1, before % 256 ** max(0, depth - 1), node] += weighted
+
+    def expected(s):
+        total = 0
+        for before, node, bit in spelled(s):
+            one, left, last = 0, 1, 0.5
+            for depth in range(language_model.DEPTH + 1):
+                k = depth, before % 256**depth, node
+                if k in nodes:
+                    last = (seen[*k, 1] + 0.5) / (seen[*k, 0] + seen[*k, 1] + 1)
+                    one, left = one + left * weight[k] * last, left * (1 - weight[k])
+            one += left * last
+            total += math.log10(one if bit else 1 - one)
+        return total
+
+    counted = spark.createDataFrame([(s, n + 1, n) for s, n in counts.items()], "sequence long, n long, n_training long")
+    got = {r.sequence: r.model for r in language_model.sequence_scores(counted).collect()}
+    assert got == pytest.approx({s: expected(s) for s in counts}, abs=1e-6)
+
+
 def test_empty_tables(spark):
     none = documents(spark).where("false")
     pages = spark.createDataFrame([], "page_id long, url string, html string")
