@@ -45,12 +45,8 @@ def sequences(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         some = slice(first, last + 1)
         owner = np.repeat(np.arange(first, last + 1), np.minimum(ends[some], stop) - np.maximum(begins[some], start))
         found = text[start:stop].astype(np.uint64)
-        inner = np.ones(len(found), bool)
         for k in range(1, DEPTH + 1):
             before = text[start - k : stop - k]
-            # Contexts end where the word begins.
-            inner &= (before != 0x20) & ((before < 9) | (before > 13)) & (before != _EDGE[0])
-            before = np.where(inner, before, 0x20)
             found |= before.astype(np.uint64) << np.uint64(8 * k)
         inside = np.arange(start, stop) - begins[owner] >= DEPTH
         yield owner[inside], found[inside].view(np.int64)
