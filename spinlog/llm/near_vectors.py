@@ -149,8 +149,12 @@ def near_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "e
     rows = rows.withColumn("v", F.when(fine, F.col("v")))
     distinct = materialize(rows.where("v is not null").groupBy("v").agg(F.min("id").alias("id"), F.count("*").alias("weight"))
                            .withColumn("size", F.size("v")))
-    sample = distinct.orderBy(F.xxhash64(F.col("id").cast("string")), "id").limit(SAMPLE).toArrow().to_pydict()
-    centres = {size: choose_centres(unit(np.array([v for v, s in zip(sample["v"], sample["size"]) if s == size]))) for size in set(sample["size"])}
+    ordered = distinct.orderBy(F.xxhash64(F.col("id").cast("string")), "id")
+    centres = {}
+    # Lengths too rare for one sample get their centres from the next, taken without the lengths that have some.
+    while (sample := ordered.where(~F.col("size").isin(list(centres))).limit(SAMPLE).toArrow()).num_rows:
+        values, sizes = sample["v"].to_pylist(), sample["size"].to_pylist()
+        centres |= {size: choose_centres(unit(np.array([v for v, s in zip(values, sizes) if s == size]))) for size in set(sizes)}
 
     def deal(batches):
         for batch in batches:
