@@ -74,8 +74,10 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's place among the shards."""
-    return sharding.place(table(spark, folder, "documents").select("doc_id"), SHARDS)
+    """Write every document to its shard and return the places read back from the shards."""
+    docs, shards = table(spark, folder, "documents"), work_folder(spark, "shards")
+    sharding.write_shards(docs, shards, SHARDS)
+    return spark.read.schema(sharding.place(docs, SHARDS).schema).parquet(shards).select("doc_id", "slot", "shard")
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,9 +57,10 @@ def place(rows: DataFrame, shards: list[str], key_col: str = "doc_id", slots: in
 def write_shards(rows: DataFrame, folder: str, shards: list[str], key_col: str = "doc_id", files_per_shard: int = 4) -> None:
     """Write every row into its shard's folder.
 
-    Each shard's rows are dealt over several tasks by their slot, so that no
-    task holds a whole shard.
+    Each shard's rows are dealt over several tasks by a hash of the whole row, so
+    that no task holds a whole shard, even if all its rows have one key.
     """
     placed = place(rows, shards, key_col)
-    (placed.repartition(len(shards) * files_per_shard, "shard", F.col("slot") % files_per_shard)
+    part = F.pmod(F.xxhash64(*(F.col(c) for c in rows.columns)), F.lit(files_per_shard))
+    (placed.repartition(len(shards) * files_per_shard, "shard", part)
      .write.partitionBy("shard").parquet(folder))
