@@ -44,8 +44,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document once at least, those of small sources partly twice."""
-    return mixing.mix(docs).select(docs.columns)
+    """Every document once at least, those of small sources partly twice, in the order of the mix."""
+    return mixing.mix(docs).orderBy("pass", "place").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
