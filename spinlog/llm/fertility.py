@@ -11,6 +11,8 @@ the spread over all its documents.
 from __future__ import annotations
 
 import re
+from collections import Counter
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -27,15 +29,26 @@ FIGURES = ("chars_per_token", "byte_share", "token_evenness")
 
 _SPACE = " \t\n\v\f\r"
 SCRIPTS = {"Latin": "A-Za-zÀ-ɏ", "Greek": "Ͱ-Ͽ", "Cyrillic": "Ѐ-ԯ", "Hebrew": "֐-׿", "Arabic": "؀-ۿ",
-           "Devanagari": "ऀ-ॿ", "Kana": "぀-ヿ", "Han": "一-鿿", "Hangul": "가-힣"}
+           "Devanagari": "ऀ-ॿ", "Kana": "぀-ヿ", "Han": "一-鿿", "Hangul": "가-힣",
+           "Armenian": "\u0531-\u058a", "Bengali": "\u0980-\u09ff", "Gurmukhi": "\u0a00-\u0a7f", "Gujarati": "\u0a80-\u0aff",
+           "Tamil": "\u0b80-\u0bff", "Telugu": "\u0c00-\u0c7f", "Kannada": "\u0c80-\u0cff", "Malayalam": "\u0d00-\u0d7f",
+           "Sinhala": "\u0d80-\u0dff", "Thai": "\u0e00-\u0e7f", "Lao": "\u0e80-\u0eff", "Tibetan": "\u0f00-\u0fff",
+           "Myanmar": "\u1000-\u109f", "Georgian": "\u10a0-\u10ff", "Ethiopic": "\u1200-\u139f", "Khmer": "\u1780-\u17ff"}
 _LETTERS = {name: re.compile(f"[{letters}]") for name, letters in SCRIPTS.items()}
 
 
+@lru_cache(maxsize=1 << 16)
+def _letter_script(letter: str) -> str | None:
+    return next((name for name, pattern in _LETTERS.items() if pattern.match(letter)), None)
+
+
 def script(text: str) -> str:
-    """The script of most of a text's first letters; ``other`` without any known."""
-    counts = {name: len(pattern.findall(text, 0, 2000)) for name, pattern in _LETTERS.items()}
-    best = max(counts, key=counts.get)
-    return best if counts[best] else "other"
+    """The script of most of a text's letters; ``other`` without any known."""
+    counts = Counter()
+    for letter, n in Counter(text).items():
+        counts[_letter_script(letter)] += n
+    del counts[None]
+    return max(SCRIPTS, key=lambda name: counts[name]) if counts else "other"
 
 
 def repeated_words(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -119,7 +132,7 @@ def measure(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col:
 
 #: The smallest spread from median to upper quartile that a band assumes, so that
 #: a large group of copies can't narrow it.
-LEAST_SPREAD = {"chars_per_token": 0.02, "token_evenness": 0.012}
+LEAST_SPREAD = {"chars_per_token": 0.02, "token_evenness": 0.012, "byte_share": 0.02}
 
 
 def bands(measured: DataFrame) -> DataFrame:
@@ -137,15 +150,15 @@ def bands(measured: DataFrame) -> DataFrame:
 
 
 def quality(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-            min_words: int = 20, max_repeated: int = 30, max_byte_share: float = 0.3, max_distance: float = 7.0,
+            min_words: int = 20, max_repeated: int = 30, max_distance: float = 7.0,
             min_uneven: float = 2.0) -> DataFrame:
     """Judge every text by base rules and by the bands of its language and length.
 
     ``base_failed`` marks texts of fewer than ``min_words`` words, or with more
     than ``max_repeated`` percent of their words in repeated windows.  Others
-    are rejected if more than ``max_byte_share`` of their tokens are bare bytes,
-    or if characters per token and token evenness lie together more than
-    ``max_distance`` spreads below the medians of their band, evenness itself at
+    are rejected if the share of bare bytes among their tokens lies more than
+    ``max_distance`` spreads above the median of their band, or if characters per
+    token and token evenness lie together as far below theirs, evenness itself at
     least ``min_uneven``.  Null and empty texts have no words and fail the base
     rules.  Repeated rows are judged alike; other columns are not read.
     """
@@ -153,9 +166,9 @@ def quality(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col:
     measured = materialize(measure(docs, model_path, id_col, text_col, lang_col)
                            .withColumn("base_failed", base)
                            .withColumn("length_class", F.floor(F.log2(F.greatest("n_words", F.lit(1))))))
-    below = {f: (F.col(f) - F.col(f"{f}_median")) / F.col(f"{f}_spread") for f in LEAST_SPREAD}
-    fits = (F.col("byte_share") <= max_byte_share) & ~(
-        (sum(below.values()) < -max_distance) & (below["token_evenness"] < -min_uneven))
+    distance = {f: (F.col(f) - F.col(f"{f}_median")) / F.col(f"{f}_spread") for f in LEAST_SPREAD}
+    fits = (distance["byte_share"] <= max_distance) & ~(
+        (distance["chars_per_token"] + distance["token_evenness"] < -max_distance) & (distance["token_evenness"] < -min_uneven))
     judged = measured.join(bands(measured.where(~F.col("base_failed"))), ["band", "length_class"], "left")
     return judged.select(
         F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
