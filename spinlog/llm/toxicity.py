@@ -11,7 +11,7 @@ the letters of the text itself, and becomes a score of one half.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -29,11 +29,11 @@ _EDGE = ".,;:!?\"'()[]{}*#$%&<>|-_"
 
 
 def language(text: str) -> int:
-    """The number in LANGUAGES of the language whose letters are most frequent among a text's first letters."""
-    start = text[:4000].lower()
-    counts = [sum(map(start.count, letters)) for letters in LANGUAGE_LETTERS.values()]
+    """The number in LANGUAGES of the language whose letters are most frequent in a text."""
+    lowered = text.lower()
+    counts = [sum(map(lowered.count, letters)) for letters in LANGUAGE_LETTERS.values()]
     best = int(np.argmax(counts))
-    return best + 1 if counts[best] * 200 > len(start) else 0
+    return best + 1 if counts[best] * 200 > len(lowered) else 0
 
 
 @dataclass
@@ -41,7 +41,6 @@ class Settings:
     """``max_rows`` bounds the labelled rows that training uses, per label."""
 
     max_rows: int = 5000
-    max_words: int = 3000
     slots: int = 1 << 18
     size: int = 6
     widths: tuple[int, ...] = (1, 2, 3)
@@ -113,24 +112,33 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(self.logits(texts) - shift, -30, 30)))
 
 
-def best_threshold(logits: np.ndarray, labels: np.ndarray, default: float) -> float:
-    """The middle between neighbouring scores where most labels are right; ``default`` with few examples of a label."""
-    if labels.sum() < 30 or (1 - labels).sum() < 30:
+def best_threshold(logits: np.ndarray, clean: np.ndarray, toxic: np.ndarray, default: float) -> float:
+    """The middle between neighbouring scores where most labels are right; ``default`` with few examples of a label.
+
+    ``clean`` and ``toxic`` are the numbers of texts with each score.
+    """
+    if toxic.sum() < 30 or clean.sum() < 30:
         return default
     order = np.argsort(logits)
-    x, y = logits[order], labels[order]
-    right = np.concatenate([[0], np.cumsum(1 - y)]) + np.concatenate([np.cumsum(y[::-1])[::-1], [0]])
+    x, good, bad = logits[order], clean[order], toxic[order]
+    right = np.concatenate([[0], np.cumsum(good)]) + np.concatenate([np.cumsum(bad[::-1])[::-1], [0]])
     edges = np.concatenate([[x[0] - 1], (x[1:] + x[:-1]) / 2, [x[-1] + 1]])
     best = np.flatnonzero(right == right.max())
     return float(edges[best[len(best) // 2]])
 
 
+def thresholds(spoken: np.ndarray, logits: np.ndarray, clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """The threshold of each language; that of all texts for languages with few examples."""
+    overall = best_threshold(logits, clean, toxic, 0.0)
+    return np.array([best_threshold(logits[own], clean[own], toxic[own], overall) for own in (spoken == k for k in range(len(LANGUAGES)))])
+
+
 def train(texts: list[str], labels: list[int], settings: Settings = Settings()) -> Model:
     """Fit the network on labelled texts by stochastic gradient descent with adaptive steps."""
     s, rng = settings, np.random.default_rng(settings.seed)
     y = np.array(labels, float)
     model = Model(s, np.zeros((s.slots, s.size), np.float32))
-    words = [WORD.findall(t)[: s.max_words] for t in texts]
+    words = [WORD.findall(t) for t in texts]
     vocabulary = {w: i for i, w in enumerate(dict.fromkeys(w for ws in words for w in ws))}
     features = model.features(list(vocabulary)) if vocabulary else np.zeros((0, 1 + len(PREFIXES)), np.int64)
     docs = [np.fromiter((vocabulary[w] for w in ws), np.int64, len(ws)) for ws in words]
@@ -198,24 +206,43 @@ def train(texts: list[str], labels: list[int], settings: Settings = Settings())
                 move(f"k{g}", model.filters[g], slope_k[g], rate)
                 move(f"c{g}", model.biases[g], slope_c[g], rate)
     model.bias = float(bias[0])
-    logits, spoken = model.logits(texts), np.array([language(t) for t in texts])
-    overall = best_threshold(logits, y, 0.0)
-    model.thresholds = np.array([best_threshold(logits[spoken == k], y[spoken == k], overall) for k in range(len(LANGUAGES))])
+    model.thresholds = thresholds(np.array([language(t) for t in texts]), model.logits(texts), 1 - y, y)
     return model
 
 
+def calibrate(model: Model, labelled: DataFrame) -> Model:
+    """Set the thresholds by all rows of ``text`` and ``label``, scores being counted in steps of a thousandth."""
+    sent = labelled.sparkSession.sparkContext.broadcast(model)
+
+    def make():
+        def work(ids, texts):
+            steps = np.round(np.clip(sent.value.logits(texts), -30, 30) * 1000).astype(np.int32)
+            return {"label": ids, "language": [language(t) for t in texts], "step": steps}
+
+        return work
+
+    scored = map_texts(labelled, "label", "text", "label int, language int, step int", make)
+    counts = scored.groupBy("language", "step").agg(F.count_if(F.col("label") == 0).alias("clean"), F.count_if(F.col("label") == 1).alias("toxic")).toArrow()
+    spoken, steps, clean, toxic = (counts[c].to_numpy() for c in ("language", "step", "clean", "toxic"))
+    # Without both labels there is nothing to tell apart, and the model's own thresholds stay.
+    return replace(model, thresholds=thresholds(spoken, steps / 1000, clean, toxic)) if clean.sum() and toxic.sum() else model
+
+
 def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", id_col: str = "doc_id",
         settings: Settings = Settings()) -> Model:
-    """Train on a bounded sample of labelled texts: up to ``settings.max_rows`` of each label, by a hash of the id."""
+    """Train on a bounded sample of labelled texts, and set the thresholds by all of them.
+
+    The sample has up to ``settings.max_rows`` whole texts of each label, by a hash of the id.
+    """
     rows = (labelled.where(F.col(label_col).isin(0, 1))
-            .select(F.substring(F.coalesce(text_col, F.lit("")), 1, 40_000).alias("text"), F.col(label_col).alias("label"),
+            .select(F.coalesce(text_col, F.lit("")).alias("text"), F.col(label_col).cast("int").alias("label"),
                     F.xxhash64(F.col(id_col).cast("string")).alias("order")))
     texts, labels = [], []
     for label in (0, 1):
         for row in rows.where(F.col("label") == label).orderBy("order", "text").limit(settings.max_rows).toLocalIterator():
             texts.append(row.text)
             labels.append(label)
-    return train(texts, labels, settings)
+    return calibrate(train(texts, labels, settings), rows)
 
 
 def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
