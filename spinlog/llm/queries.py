@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinlog.llm import bpe, fertility, jaccard, language_model, mixing, near_vectors, sharding, toxicity, urls, warc
+from spinlog.llm import bpe, fertility, jaccard, language_model, mixing, near_vectors, packed_tokens, sharding, toxicity, urls, warc
 from spinlog.session import work_folder
 
 URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
@@ -94,3 +94,10 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding's links of cosine 0.95 or more and the group that they form."""
     return near_vectors.near_groups(table(spark, folder, "embeddings"))
+
+
+def packed_token_places(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every document's token ids in packed form, and return each one's place and checksum as read back."""
+    packed = work_folder(spark, "packed-tokens")
+    packed_tokens.write_tokens(table(spark, folder, "documents"), vocabulary("word_bpe_49k.json"), packed, end_id=1)
+    return packed_tokens.read_tokens(spark, packed, columns=("n_tokens", "ids_crc32"))
