@@ -13,7 +13,11 @@ each segment.  Both are written by Spark, so a repeated task leaves no half bloc
 
 from __future__ import annotations
 
+import os
+import re
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -22,13 +26,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spinlog.llm.bpe import LATIN, _LETTER, _NUMBER, _SPACE
 from spinlog.llm.texts import WORD, on_workers, slices
 
 BLOCKS, SEGMENTS = "blocks", "segments"
 #: A block is closed once it holds so many ids; one very long text may make it longer.
 BLOCK_IDS = 1 << 20
-#: Distinct words that a task remembers; beyond it the memory starts anew.
-REMEMBERED = 500_000
+#: Distinct pieces that a worker remembers; beyond it the memory starts anew.
+REMEMBERED = 800_000
 
 
 def width(vocabulary_size: int) -> int:
@@ -66,50 +71,69 @@ def unpack(payload: bytes, bits: int, start: int, count: int) -> np.ndarray:
     return out.ravel()[start - 8 * first :][:count]
 
 
-class WordEncoder:
-    """Encodes texts word by word and remembers the words it has met.
+# Pieces that the vocabulary never joins, in lower-cased texts of Latin letters and common punctuation.
+PIECES = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTER}]+|[{_NUMBER}]|[^{_SPACE}{_LETTER}{_NUMBER}]+")
 
-    This gives the ids of whole texts for vocabularies that drop white space, as
-    no token of theirs spans two words.
+
+class PieceEncoder:
+    """Encodes texts piece by piece and remembers the pieces it has met.
+
+    For vocabularies that fold case and drop white space, as no token of theirs
+    spans two pieces.  Texts with rarer characters or special tokens are cut at
+    white space only, and the tokenizers library splits them further.
     """
 
     def __init__(self, content: str):
+        # Spark already keeps every core busy with a task of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_str(content)
         self.library.no_truncation()
         self.library.no_padding()
+        self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
         self.forget()
 
     def forget(self) -> None:
         self.numbers: dict[str, int] = {}
         self.ids, self.starts = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
+    def split(self, text: str) -> list[str]:
+        if LATIN.fullmatch(text) and not any(s in text for s in self.special):
+            return PIECES.findall(text.lower())
+        return WORD.findall(text)
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and how many each text has."""
         if len(self.numbers) > REMEMBERED:
             self.forget()
-        split = [WORD.findall(t) for t in texts]
+        split = [self.split(t) for t in texts]
         new = list(set().union(*split) - self.numbers.keys())
-        if new:
-            coded = [e.ids for e in self.library.encode_batch(new, add_special_tokens=False)]
+        for start in range(0, len(new), 10_000):
+            part = new[start : start + 10_000]
+            coded = [e.ids for e in self.library.encode_batch_fast(part, add_special_tokens=False)]
             sizes = np.fromiter(map(len, coded), np.int64, len(coded))
-            self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
+            self.numbers.update(zip(part, range(len(self.numbers), len(self.numbers) + len(part))))
             self.ids = np.concatenate([self.ids, np.fromiter((i for c in coded for i in c), np.uint32, int(sizes.sum()))])
             self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
-        number = self.numbers.__getitem__
-        words = np.fromiter((number(w) for ws in split for w in ws), np.int64, sum(map(len, split)))
-        sizes = self.starts[words + 1] - self.starts[words]
+        last_piece = np.cumsum([0, *map(len, split)])
+        pieces = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(split)), np.int64, last_piece[-1])
+        sizes = self.starts[pieces + 1] - self.starts[pieces]
         ends = np.concatenate([[0], np.cumsum(sizes)])
-        at = np.repeat(self.starts[words] - ends[:-1], sizes) + np.arange(ends[-1])
-        last_word = np.cumsum([0, *map(len, split)])
-        return self.ids[at], np.diff(ends[last_word])
+        at = np.repeat(self.starts[pieces] - ends[:-1], sizes) + np.arange(ends[-1])
+        return self.ids[at], np.diff(ends[last_piece])
+
+
+@lru_cache(maxsize=1)
+def encoder(content: str) -> PieceEncoder:
+    """The Python worker's encoder, which its later tasks go on using."""
+    return PieceEncoder(content)
 
 
 def write_tokens(docs: DataFrame, vocabulary_path: str, folder: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> None:
     """Encode every whole text and pack the ids into ``folder``, in ascending order of the text ids.
 
-    The vocabulary is a file of the tokenizers library that drops white space.
+    The vocabulary is a file of the tokenizers library that folds case and drops white space.
     ``end_id`` follows each text, so a null or empty text has one id.  Rows with
     equal ids come in the order of a hash of their texts; a null id comes first.
     An empty table gives a folder without blocks.  Other columns are not read.
@@ -126,7 +150,7 @@ def write_tokens(docs: DataFrame, vocabulary_path: str, folder: str, end_id: int
     schema = f"segment int, first long, n_ids long, bits int, doc_ids array<{id_type.simpleString()}>, ends array<long>, payload binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, segment = WordEncoder(content.value), TaskContext.get().partitionId()
+        coder, segment = encoder(content.value), TaskContext.get().partitionId()
         first, held, ids, sizes = 0, 0, [], []
 
         def block() -> pa.RecordBatch:
