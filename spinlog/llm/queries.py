@@ -44,15 +44,15 @@ def training_fold(folds: int) -> F.Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
-def toxicity_model(spark: SparkSession, folder: str) -> toxicity.Model:
-    """A classifier of the labelled documents outside the held-out fifth."""
-    labels = table(spark, folder, "labels").where(training_fold(5) != 0).select("doc_id", "toxic")
-    return toxicity.fit(table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+def toxicity_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels that may be learned from: those outside the held-out fifth."""
+    return table(spark, folder, "labels").where(training_fold(5) != 0).select("doc_id", "toxic")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity, by a classifier that never saw the held-out fifth."""
-    scored = toxicity.score(table(spark, folder, "documents"), toxicity_model(spark, folder))
+    docs, labels = table(spark, folder, "documents"), toxicity_labels(spark, folder)
+    scored = toxicity.score(docs, toxicity.fit(docs, labels), labels)
     return scored.select("doc_id", (training_fold(5) == 0).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

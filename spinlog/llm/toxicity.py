@@ -11,13 +11,16 @@ the letters of the text itself, and becomes a score of one half.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, field, replace
+from itertools import tee
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinlog.llm.texts import WORD, ascii_lower, map_texts, numbered, word_hashes
+from spinlog.llm.texts import WORD, Numbering, ascii_lower, map_texts, numbered, word_hashes
+from spinlog.session import materialize
 
 #: Letters that tell languages of the Latin script apart, and further scripts.
 LANGUAGE_LETTERS = {"de": "äöüß", "fr": "éèêçàùœ", "es": "ñóíáú¿¡", "cyrillic": "аеионт", "greek": "αεηιοτ", "kana": "のにはをたが"}
@@ -25,6 +28,8 @@ OTHER = "plain"
 LANGUAGES = [OTHER, *LANGUAGE_LETTERS]
 #: Beginnings of a word that have embeddings of their own, in letters.
 PREFIXES = (4, 5)
+#: Texts of each label that a language needs for a threshold of its own.
+FEWEST = 30
 _EDGE = ".,;:!?\"'()[]{}*#$%&<>|-_"
 
 
@@ -59,6 +64,7 @@ class Model:
     weights: np.ndarray | None = None
     bias: float = 0.0
     thresholds: np.ndarray | None = None  # by language
+    learned: tuple[int | None, int | None] | None = None  # the last hash of each label in the sample
 
     def features(self, words: list[str]) -> np.ndarray:
         """Slots of the embeddings of each word: the word and its beginnings."""
@@ -117,7 +123,7 @@ def best_threshold(logits: np.ndarray, clean: np.ndarray, toxic: np.ndarray, def
 
     ``clean`` and ``toxic`` are the numbers of texts with each score.
     """
-    if toxic.sum() < 30 or clean.sum() < 30:
+    if toxic.sum() < FEWEST or clean.sum() < FEWEST:
         return default
     order = np.argsort(logits)
     x, good, bad = logits[order], clean[order], toxic[order]
@@ -133,15 +139,22 @@ def thresholds(spoken: np.ndarray, logits: np.ndarray, clean: np.ndarray, toxic:
     return np.array([best_threshold(logits[own], clean[own], toxic[own], overall) for own in (spoken == k for k in range(len(LANGUAGES)))])
 
 
-def train(texts: list[str], labels: list[int], settings: Settings = Settings()) -> Model:
-    """Fit the network on labelled texts by stochastic gradient descent with adaptive steps."""
+def train(texts: Iterable[str], labels: Iterable[int], settings: Settings = Settings()) -> Model:
+    """Fit the network on labelled texts by stochastic gradient descent with adaptive steps.
+
+    The texts may be read from an iterator; each is kept as the numbers of its words.
+    """
     s, rng = settings, np.random.default_rng(settings.seed)
-    y = np.array(labels, float)
     model = Model(s, np.zeros((s.slots, s.size), np.float32))
-    words = [WORD.findall(t) for t in texts]
-    vocabulary = {w: i for i, w in enumerate(dict.fromkeys(w for ws in words for w in ws))}
+    vocabulary, docs, spoken, y = Numbering(), [], [], []
+    for text, label in zip(texts, labels):
+        words = WORD.findall(text)
+        docs.append(np.fromiter(map(vocabulary.__getitem__, words), np.int32, len(words)))
+        spoken.append(language(text))
+        y.append(label)
+    y = np.array(y, float)
     features = model.features(list(vocabulary)) if vocabulary else np.zeros((0, 1 + len(PREFIXES)), np.int64)
-    docs = [np.fromiter((vocabulary[w] for w in ws), np.int64, len(ws)) for ws in words]
+    del vocabulary
 
     # Embeddings start from the log-odds of each slot occurring in a toxic document, shrunk for rare slots.
     seen = np.zeros((2, s.slots))
@@ -206,55 +219,89 @@ def train(texts: list[str], labels: list[int], settings: Settings = Settings())
                 move(f"k{g}", model.filters[g], slope_k[g], rate)
                 move(f"c{g}", model.biases[g], slope_c[g], rate)
     model.bias = float(bias[0])
-    model.thresholds = thresholds(np.array([language(t) for t in texts]), model.logits(texts), 1 - y, y)
+    logits = np.array([model.respond(model.embeddings[features[doc]].sum(axis=1))[0] @ model.weights + model.bias for doc in docs])
+    model.thresholds = thresholds(np.array(spoken), logits, 1 - y, y)
     return model
 
 
-def calibrate(model: Model, labelled: DataFrame) -> Model:
-    """Set the thresholds by all rows of ``text`` and ``label``, scores being counted in steps of a thousandth."""
-    sent = labelled.sparkSession.sparkContext.broadcast(model)
+def sample(labels: DataFrame, id_col: str, label_col: str, max_rows: int) -> DataFrame:
+    """Up to ``max_rows`` ids of each label (``id``, ``label``, ``order``), those with the least hashes."""
+    rows = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"), _order(F.col(id_col)).alias("order"))
+    first, second = (rows.where(F.col("label") == label).orderBy("order").limit(max_rows) for label in (0, 1))
+    return first.union(second)
 
-    def make():
-        def work(ids, texts):
-            steps = np.round(np.clip(sent.value.logits(texts), -30, 30) * 1000).astype(np.int32)
-            return {"label": ids, "language": [language(t) for t in texts], "step": steps}
 
-        return work
+def _order(id_: Column) -> Column:
+    return F.xxhash64(id_.cast("string"))
 
-    scored = map_texts(labelled, "label", "text", "label int, language int, step int", make)
-    counts = scored.groupBy("language", "step").agg(F.count_if(F.col("label") == 0).alias("clean"), F.count_if(F.col("label") == 1).alias("toxic")).toArrow()
-    spoken, steps, clean, toxic = (counts[c].to_numpy() for c in ("language", "step", "clean", "toxic"))
-    # Without both labels there is nothing to tell apart, and the model's own thresholds stay.
-    return replace(model, thresholds=thresholds(spoken, steps / 1000, clean, toxic)) if clean.sum() and toxic.sum() else model
 
-
-def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", id_col: str = "doc_id",
+def fit(docs: DataFrame, labels: DataFrame | None = None, text_col: str = "text", label_col: str = "toxic", id_col: str = "doc_id",
         settings: Settings = Settings()) -> Model:
-    """Train on a bounded sample of labelled texts, and set the thresholds by all of them.
+    """Train on a bounded sample of labelled texts: up to ``settings.max_rows`` whole texts of each label.
+
+    ``labels`` has the ids and labels; without it they are read from ``docs``.
+    The sample is chosen from them alone, so no other text leaves its place.
+    """
+    chosen = materialize(sample(docs if labels is None else labels, id_col, label_col, settings.max_rows))
+    # The sample's bound makes it safe to broadcast.
+    rows = (docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).join(F.broadcast(chosen), "id")
+            .dropDuplicates(["id", "label"]).select("text", "label", "order").orderBy("order", "label"))
+    texts, labels = tee(rows.toLocalIterator())
+    model = train((r.text for r in texts), (r.label for r in labels), settings)
+    last = dict(chosen.groupBy("label").agg(F.max("order")).collect())
+    return replace(model, learned=(last.get(0), last.get(1)))
+
 
-    The sample has up to ``settings.max_rows`` whole texts of each label, by a hash of the id.
+def calibrate(model: Model, measured: DataFrame) -> Model:
+    """Set each language's threshold by all labelled texts of ``measured`` (``id``, ``logit``, ``language``, ``label``).
+
+    Texts that the model learned from count only where too few others have the language.
     """
-    rows = (labelled.where(F.col(label_col).isin(0, 1))
-            .select(F.coalesce(text_col, F.lit("")).alias("text"), F.col(label_col).cast("int").alias("label"),
-                    F.xxhash64(F.col(id_col).cast("string")).alias("order")))
-    texts, labels = [], []
-    for label in (0, 1):
-        for row in rows.where(F.col("label") == label).orderBy("order", "text").limit(settings.max_rows).toLocalIterator():
-            texts.append(row.text)
-            labels.append(label)
-    return calibrate(train(texts, labels, settings), rows)
-
-
-def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    last = [F.lit(n) for n in (model.learned or (None, None))]
+    learned = F.coalesce(_order(F.col("id")) <= F.when(F.col("label") == 0, last[0]).otherwise(last[1]), F.lit(False))
+    # Scores are counted in steps of a thousandth.
+    step = F.round(F.greatest(F.least("logit", F.lit(30)), F.lit(-30)) * 1000).cast("int")
+    counts = measured.groupBy("language", step.alias("step"), learned.alias("learned")).agg(F.count_if(F.col("label") == 0).alias("clean"), F.count_if(F.col("label") == 1).alias("toxic")).toArrow()
+    spoken, steps, known, clean, toxic = (counts[c].to_numpy() for c in ("language", "step", "learned", "clean", "toxic"))
+    # Without both labels there is nothing to tell apart, and the model's own thresholds stay.
+    if not (clean.sum() and toxic.sum()):
+        return model
+    new = ~known.astype(bool)
+
+    def threshold(own: np.ndarray, default: float) -> float:
+        unseen = own & new
+        used = unseen if min(clean[unseen].sum(), toxic[unseen].sum()) >= FEWEST else own
+        return best_threshold(steps[used] / 1000, clean[used], toxic[used], default)
+
+    overall = threshold(np.ones(len(steps), bool), 0.0)
+    return replace(model, thresholds=np.array([threshold(spoken == k, overall) for k in range(len(LANGUAGES))]))
+
+
+def score(docs: DataFrame, model: Model, labels: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text",
+          label_col: str = "toxic", label_id: str = "doc_id") -> DataFrame:
     """Score every whole text between 0 and 1.
 
-    Null and empty texts get the score of a text without any response.  Repeated
-    rows get equal scores; columns besides id and text are not read.
+    With ``labels`` (``label_id`` and ``label_col``) the thresholds are set by the
+    documents that have one.  Null and empty texts get the score of a text without
+    any response.  Repeated rows get equal scores; other columns are not read.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
+    extra = {} if labels is None else {"label_id": F.col(label_id)}
 
     def make():
-        return lambda ids, texts: {"id": ids, "score": sent.value.scores(texts)}
+        def work(ids, texts, more=None):
+            return {"id": ids, "logit": sent.value.logits(texts), "language": [language(t) for t in texts], **(more or {})}
+
+        return work
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    return map_texts(docs, id_col, text_col, f"id {kind}, score double", make).withColumnRenamed("id", id_col)
+    kind = lambda c: docs.schema[c].dataType.simpleString()
+    schema = f"id {kind(id_col)}, logit double, language int" + (f", label_id {kind(label_id)}" if extra else "")
+    measured = map_texts(docs, id_col, text_col, schema, make, extra)
+    if labels is not None:
+        # Texts are read once; labels then meet the small scores.
+        measured = materialize(measured)
+        known = labels.where(F.col(label_col).isin(0, 1)).select(F.col(label_id).alias("id"), F.col(label_col).cast("int").alias("label")).distinct()
+        model = calibrate(model, measured.select(F.col("label_id").alias("id"), "logit", "language").join(known, "id"))
+    shift = F.element_at(F.array(*(F.lit(float(t)) for t in model.thresholds)), F.col("language") + 1)
+    chance = 1 / (1 + F.exp(-F.greatest(F.least(F.col("logit") - shift, F.lit(30)), F.lit(-30))))
+    return measured.select(F.col("id").alias(id_col), chance.alias("score"))
