@@ -32,9 +32,10 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the classifier doesn't hold for toxic."""
-    model = queries.toxicity_model(spark, sf_dir)
-    return keep(docs, lambda d: toxicity.score(d, model, id_col="row_key").where("score < 0.5")).select(docs.columns)
+    """Documents that the classifier doesn't hold for toxic; it learns from those of them that have a label."""
+    labels = queries.toxicity_labels(spark, sf_dir)
+    model = toxicity.fit(docs, labels)
+    return keep(docs, lambda d: toxicity.score(d, model, labels, id_col="row_key").where("score < 0.5")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
