@@ -24,11 +24,12 @@ ROLLOVER = ("PM", "AM")
 
 
 def page_date_extract(landing: DataFrame, index: int = 2) -> DataFrame:
-    """The feed date of each landed page: its date selector's third option."""
-    pages = responses(landing, "page")
-    d = page_date(F.col("body"), index)
-    return pages.select("fetch_id", "station", d.alias("page_date"),
-                        date_epoch(d).alias("page_epoch"))
+    """The feed date of each landed page: its date selector's third option.
+
+    Dates are read before copies are dropped, so pages are not shuffled.
+    """
+    pages = landing.where(F.col("kind") == "page").select("fetch_id", "station", page_date(F.col("body"), index).alias("page_date"))
+    return pages.dropDuplicates(["fetch_id"]).withColumn("page_epoch", date_epoch(F.col("page_date")))
 
 
 def clock_feeds(landing: DataFrame) -> DataFrame:

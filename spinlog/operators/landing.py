@@ -59,40 +59,40 @@ def range_responses(landing: DataFrame) -> DataFrame:
 
 
 def empty_snapshot_filter(landing: DataFrame) -> DataFrame:
-    """Whether each range response may replace a stored day: it parses and has events."""
-    rows = range_responses(landing)
-    n = F.when(F.col("n_events") >= 0, F.col("n_events"))
-    return rows.select("fetch_id", "station", "day", n.alias("n_events"),
-                       F.coalesce(n >= 1, F.lit(False)).alias("kept"))
+    """Whether each range response may replace a stored day: it parses and has events.
+
+    Events are counted before copies are dropped, so bodies are not shuffled.
+    """
+    n = F.size(range_events(F.col("body"))).cast("long")
+    rows = landing.where(F.col("kind") == "range").select(
+        "fetch_id", "station", utc_day(F.col("window_start")).alias("day"), F.when(n >= 0, n).alias("n_events"))
+    return rows.dropDuplicates(["fetch_id"]).withColumn("kept", F.coalesce(F.col("n_events") >= 1, F.lit(False)))
 
 
 def landing_checks(landing: DataFrame) -> DataFrame:
-    """Every distinct response with the first reason it is unusable (NULL when usable).
+    """Every distinct response (station, kind, fetch_id) with the first reason it is unusable, NULL when usable.
 
     Reasons, in order: ``unpaired`` (a page or clock feed without the other
     kind), ``no_page_date``, ``bad_json`` (no JSON object with a songs or
-    events array), ``empty_range``.
+    events array), ``empty_range``.  Bodies are judged where they lie; only the
+    verdicts are shuffled to pair pages with feeds.
     """
-    rows = responses(landing)
+    kind, events = F.col("kind"), range_events(F.col("body"))
+    fault = (F.when(kind == "page", F.when(page_date(F.col("body")).isNull(), "no_page_date"))
+             .when(kind == "clock", F.when(clock_feed_songs(F.col("body")).isNull(), "bad_json"))
+             .when(kind == "range", F.when(events.isNull(), "bad_json").when(F.size(events) == 0, "empty_range")))
+    rows = landing.select("station", "kind", "fetch_id", fault.alias("fault")).repartition("fetch_id").dropDuplicates(["fetch_id", "kind"])
     by_fetch = Window.partitionBy("fetch_id")
-    kind = F.col("kind")
-    has_page = F.max((kind == "page").cast("int")).over(by_fetch) == 1
-    has_clock = F.max((kind == "clock").cast("int")).over(by_fetch) == 1
-    unpaired = ((kind == "page") & ~has_clock) | ((kind == "clock") & ~has_page)
-    no_date = (kind == "page") & page_date(F.col("body")).isNull()
-    events = range_events(F.col("body"))
-    bad_json = (((kind == "clock") & clock_feed_songs(F.col("body")).isNull())
-                | ((kind == "range") & events.isNull()))
-    empty = (kind == "range") & (F.size(events) == 0)
-    reason = (F.when(unpaired, "unpaired").when(no_date, "no_page_date")
-               .when(bad_json, "bad_json").when(empty, "empty_range"))
-    return rows.withColumn("reason", reason)
-
-
-def landing_validate(landing: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(quarantine, passed): failing rows with their reason, and the usable rows unchanged."""
-    checked = landing_checks(landing)
-    failed = checked.where(F.col("reason").isNotNull()).select(
-        "station", "kind", "fetch_id", "reason")
-    passed = checked.where(F.col("reason").isNull()).select(*LANDING_COLUMNS)
-    return failed, passed
+    halves = F.count_if(kind.isin("page", "clock")).over(by_fetch)
+    reason = F.when(kind.isin("page", "clock") & (halves < 2), "unpaired").otherwise(F.col("fault"))
+    return rows.withColumn("reason", reason).drop("fault")
+
+
+def failures(landing: DataFrame) -> DataFrame:
+    """The responses that the ingest jobs cannot use, with their reason."""
+    return landing_checks(landing).where(F.col("reason").isNotNull())
+
+
+def without(landing: DataFrame, failed: DataFrame) -> DataFrame:
+    """The landed rows that are not among the failed responses, unchanged."""
+    return landing.join(failed.select("fetch_id", "kind"), ["fetch_id", "kind"], "left_anti").select(*LANDING_COLUMNS)

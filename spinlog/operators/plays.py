@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinlog.functions.documents import clock_songs, digits_to_long, range_events
+from spinlog.functions.documents import clock_songs, whole_number, range_events
 
 PLAY_COLUMNS = ["station", "artist", "song", "play_time"]
 PLAY_SCHEMA = "station string, artist string, song string, play_time long"
@@ -41,7 +41,7 @@ def range_events_unfiltered(docs: DataFrame, text_col: str = "data") -> DataFram
             .select("station", "day",
                     F.col("e.artist").alias("artist"),
                     F.col("e.title").alias("song"),
-                    digits_to_long(F.col("e.id")).alias("play_time")))
+                    whole_number(F.col("e.id")).alias("play_time")))
 
 
 def blank_title_filter(events: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def snapshot_plays(snapshots: DataFrame, stations: DataFrame) -> DataFrame:
     play = lambda artist, song, time: F.struct(artist.alias("artist"), song.alias("song"), time.alias("play_time"))
     clock = F.transform(clock_songs(F.col("data")), lambda e: play(e.artist_name, e.song_name, e.last_played))
     titled = F.filter(range_events(F.col("data")), lambda e: e.title != "")
-    ranged = F.transform(titled, lambda e: play(e.artist, e.title, digits_to_long(e.id)))
+    ranged = F.transform(titled, lambda e: play(e.artist, e.title, whole_number(e.id)))
     plays = F.when(F.col("feed") == "clock", clock).when(F.col("feed") == "range", ranged)
     return (snapshots.join(feeds, "station")
             .select("station", "day", F.explode(plays).alias("e"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,10 +85,16 @@ def landing_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def landing_validate(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Quarantine unusable responses with their reason; returns the quarantine table."""
-    failed, _ = LD.landing_validate(_landing(spark, folder))
-    table = VersionedTable(spark, out or work_folder(spark, "quarantine"))
-    return table.read(table.save(failed))
+    """Part unusable responses from the others; returns the unusable ones with their reason.
+
+    Under ``out``, ``quarantine`` has what is returned and ``passed`` all other
+    landed rows as they are.
+    """
+    landing, root = _landing(spark, folder), out or work_folder(spark, "validated")
+    quarantine = VersionedTable(spark, f"{root}/quarantine")
+    failed = quarantine.read(quarantine.save(LD.failures(landing)))
+    VersionedTable(spark, f"{root}/passed").save(LD.without(landing, failed))
+    return failed
 
 
 def empty_snapshot_filter(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,34 +188,24 @@ def backfill_catchup(spark: SparkSession, folder: str, as_of: int = CHART_TIME,
 
     Each round lists the windows from the current marks, picks the serving
     landed response per window, writes the non-empty ones into the store and
-    recomputes the marks from the store.  Rounds end when no mark moves.  Every
+    reads the marks again.  A station leaves once its mark stays where it was;
+    as marks only move forward, up to the run time, every station leaves.  Every
     round's writes are logged; the result is the last write of each day.
     """
     t = TableFolder(spark, folder)
     s = _seeded_store(spark, t, store)
-    stations = stations_of_feed_full(t.stations, "range")
-    responses = _materialise(spark, LD.range_responses(t.landing), "range_responses")
+    responses = materialize(LD.range_responses(t.landing))
     log = VersionedTable(spark, work_folder(spark, "catchup_log"))
-    marks = _materialise(spark, IG.high_water_mark(stations, s.read()), "marks")
-    first = marks.agg(F.min("mark").alias("m")).first()["m"]
-    # The marks only move forward and never past the run day, which bounds the rounds.
-    limit = 2 + (0 if first is None else max(0, (as_of // 86400) - (first.toordinal() - 719163)))
-    n = 0
-    while n < limit:
-        n += 1
+    marks = materialize(IG.high_water_mark(stations_of_feed_full(t.stations, "range"), s.read()))
+    while True:
         served = IG.serve_windows(IG.backfill_windows(marks, as_of), responses)
-        written = served.where(F.col("n_events") >= 1).withColumn("rounds", F.lit(n).cast("long"))
-        v = log.save(written)
+        v = log.save(served.where(F.col("n_events") >= 1))
         s.upsert(log.read(v).select("station", "day", "data", F.col("fetch_id").alias("source_fetch_id")))
-        new_marks = _materialise(spark, IG.high_water_mark(stations, s.read()), "marks")
-        moved = (new_marks.join(marks.select("station", F.col("mark").alias("old")), "station")
-                 .where(F.col("mark") != F.col("old")).limit(1).count())
-        marks = new_marks
-        if moved == 0:
+        before = marks.select("station", F.col("mark").alias("before"), "mark")
+        latest = s.read().groupBy("station").agg(F.max("day").alias("latest"))
+        marks = materialize(before.join(latest, "station").where("latest > before").select("station", F.col("latest").alias("mark")))
+        if marks.isEmpty():
             break
-    versions = log.latest_version()
-    rounds = spark.read.parquet(*[f"{log.root}/v={i}" for i in range(versions + 1)])
-    best = F.max_by(F.struct("fetch_id", "n_events", "rounds"), "rounds")
-    return (rounds.groupBy("station", "day").agg(best.alias("w"))
-            .select("station", "day", F.col("w.fetch_id").alias("fetch_id"),
-                    F.col("w.n_events").alias("n_events"), F.col("w.rounds").alias("rounds")))
+    writes = [log.read(n).select("station", "day", "fetch_id", "n_events", F.lit(n + 1).cast("long").alias("rounds")) for n in range(v + 1)]
+    last = F.max_by(F.struct("fetch_id", "n_events", "rounds"), "rounds")
+    return reduce(DataFrame.unionByName, writes).groupBy("station", "day").agg(last.alias("w")).select("station", "day", "w.*")

@@ -1,7 +1,7 @@
 """Stores written by the jobs: the day-snapshot store and versioned tables.
 
-The snapshot store is Parquet partitioned by day; an upsert rewrites exactly
-the days it touches (see ``SnapshotStore``).
+The snapshot store keeps what was upserted partitioned by station and day; an
+upsert replaces exactly the documents it brings (see ``SnapshotStore``).
 
 Tables that are replaced whole (the name cache, playlist contents, the
 playlist directory) are written as numbered versions, ``<root>/v=<n>``.
@@ -12,17 +12,15 @@ time is assumed.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 STORE_SCHEMA = T.StructType([
-    T.StructField("station", T.StringType()),
     T.StructField("data", T.StringType()),
     T.StructField("source_fetch_id", T.StringType()),
     T.StructField("source_fetched_at", T.LongType()),
+    T.StructField("station", T.StringType()),
     T.StructField("day", T.DateType()),
 ])
 STORE_COLUMNS = [f.name for f in STORE_SCHEMA]
@@ -102,14 +100,14 @@ class VersionedTable:
 
 
 class SnapshotStore:
-    """The day-snapshot store: one document per (station, day), partitioned by day.
-
-    A day folder holds the documents of every station for that day, sorted by
-    station so a station filter skips row groups.  An upsert rewrites only the
-    days it touches: the new content of those days (stored rows of other
-    stations plus the batch rows) is first written to a staging folder, then
-    swapped in by dynamic partition overwrite.  Repeating an interrupted upsert
-    recomputes the same content, so it is safe to retry.
+    """The snapshot store: one document per station and day.
+
+    ``days`` holds every document that was upserted, each as a partition of its
+    own, so an upsert swaps in the partitions of its batch and reads nothing of the
+    store.  ``history`` holds the documents of the table that the store was created
+    from, partitioned by station only: years of history in a file per day would be
+    slow to list.  A document in ``days`` stands in for the one in ``history``.
+    Repeating an interrupted upsert writes the same documents again.
     """
 
     MARKER = "_STORE_CREATED"
@@ -117,23 +115,24 @@ class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.history, self.days = f"{self.root}/history", f"{self.root}/days"
 
     def exists(self) -> bool:
         """Whether the store was created; a marker is written once seeding completed."""
         return path_exists(self.spark, f"{self.root}/{self.MARKER}")
 
     def read_full(self) -> DataFrame:
-        return self.spark.read.schema(STORE_SCHEMA).parquet(self.root)
+        history = self.spark.read.schema(STORE_SCHEMA).parquet(self.history)
+        if not path_exists(self.spark, self.days):
+            return history
+        days = self.spark.read.schema(STORE_SCHEMA).parquet(self.days)
+        # The keys come from the names of the partitions; no document is read for them.
+        return history.join(days.select("station", "day"), ["station", "day"], "left_anti").unionByName(days)
 
     def read(self) -> DataFrame:
         """The store in the snapshots table shape (station, day, data)."""
         return self.read_full().select("station", "day", "data")
 
-    def _write_days(self, rows: DataFrame, path: str, mode: str) -> None:
-        (rows.select(*STORE_COLUMNS).repartition("day").sortWithinPartitions("day", "station")
-         .write.mode("overwrite").option("partitionOverwriteMode", mode)
-         .partitionBy("day").parquet(path))
-
     def seed(self, snapshots: DataFrame) -> None:
         """Create the store from a snapshots table unless it already exists.
 
@@ -141,35 +140,21 @@ class SnapshotStore:
         """
         if self.exists():
             return
-        rows = (snapshots.groupBy("station", "day").agg(F.first("data").alias("data"))
-                .select("station", "data", F.lit(None).cast("string").alias("source_fetch_id"),
-                        F.lit(None).cast("long").alias("source_fetched_at"), "day"))
-        self._write_days(rows, self.root, "static")
+        rows = snapshots.groupBy("station", "day").agg(F.first("data").alias("data"))
+        rows = rows.withColumns({"source_fetch_id": F.lit(None).cast("string"), "source_fetched_at": F.lit(None).cast("long")})
+        # Rebalancing splits a large station over several files.
+        (rows.select(*STORE_COLUMNS).hint("rebalance", "station").write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("station").parquet(self.history))
         touch(self.spark, f"{self.root}/{self.MARKER}")
 
     def upsert(self, batch: DataFrame) -> None:
         """Replace the (station, day) documents in ``batch``; leave every other one as it is.
 
         ``batch`` has station, day, data and optionally source_fetch_id and
-        source_fetched_at, at most one row per (station, day).
+        source_fetched_at, at most one row per (station, day).  It mustn't be
+        computed from the store itself.
         """
-        cols = set(batch.columns)
-        rows = batch.select(
-            "station", "data",
-            (F.col("source_fetch_id") if "source_fetch_id" in cols
-             else F.lit(None).cast("string")).alias("source_fetch_id"),
-            (F.col("source_fetched_at") if "source_fetched_at" in cols
-             else F.lit(None).cast("long")).alias("source_fetched_at"),
-            "day")
-        staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
-        # The touched days, at most one per calendar day in the batch, become a
-        # literal partition filter so the store scan reads only those folders.
-        days = [r["day"] for r in rows.select("day").distinct().collect() if r["day"] is not None]
-        if not days:
-            return
-        stored = self.read_full().where(F.col("day").isin(days))
-        kept = stored.join(rows.select("station", "day"), ["station", "day"], "left_anti")
-        self._write_days(kept.unionByName(rows), staging, "static")
-        self._write_days(self.spark.read.schema(STORE_SCHEMA).parquet(staging), self.root, "dynamic")
-        fs, p = _fs(self.spark, staging)
-        fs.delete(p, True)
+        given = set(batch.columns)
+        rows = batch.withColumns({c.name: F.lit(None).cast(c.dataType) for c in STORE_SCHEMA if c.name not in given})
+        (rows.select(*STORE_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("station", "day").parquet(self.days))

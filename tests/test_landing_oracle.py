@@ -6,6 +6,8 @@ import pytest
 
 from spinlog.plans import ingest
 from spinlog.plans import landing_sql as Q
+from spinlog.sources.store import VersionedTable
+from spinlog.sources.tables import TableFolder
 
 from compare import assert_same
 from conftest import duck_connection
@@ -45,3 +47,10 @@ def test_matches_duckdb(spark, sf_dir, duck, job, sql):
 def test_odd_rows_match_duckdb(spark, job, sql):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     assert_same(job(spark, folder), duck_connection(folder), sql)
+
+
+def test_usable_rows_are_passed_on_unchanged(spark, sf_dir, tmp_path):
+    failed = {(r.fetch_id, r.kind) for r in ingest.landing_validate(spark, sf_dir, str(tmp_path)).collect()}
+    landing = TableFolder(spark, sf_dir).landing.collect()
+    passed = VersionedTable(spark, f"{tmp_path}/passed").read().collect()
+    assert sorted(map(repr, passed)) == sorted(repr(r) for r in landing if (r.fetch_id, r.kind) not in failed) and failed and passed

@@ -25,13 +25,13 @@ def rows(df):
 
 
 def test_text_after_the_object_makes_a_document_unusable(spark):
-    assert rows(log(spark, ("c", SONG % 5), ("c", SONG % 6 + " junk"), ("c", SONG % 7 + "," + SONG % 8))) == [("c", "A", "B", 5)]
+    assert rows(log(spark, ("c", SONG % 5), ("c", SONG % 6 + " junk"), ("c", SONG % 7 + "," + SONG % 8), ("c", SONG % 9 + "]"), ("c", SONG % 9 + ",{}]"))) == [("c", "A", "B", 5)]
 
 
 def test_event_ids(spark):
-    events = ",".join('{"id":%s,"artist":"A","title":"%d"}' % (x, i) for i, x in enumerate(['12', '"13"', '-5', '"12\\n"', '"x"', 'null']))
+    events = ",".join('{"id":%s,"artist":"A","title":"%d"}' % (x, i) for i, x in enumerate(['12', '"13"', '-5', '"12\\n"', '"x"', 'null', '"-5"', '1.0']))
     assert [(r[2], r[3]) for r in rows(log(spark, ("0102", '{"events":[%s]}' % events)))] == [
-        ("0", 12), ("1", 13), ("2", -5), ("3", None), ("4", None), ("5", None)]
+        ("0", 12), ("1", 13), ("2", -5), ("3", None), ("4", None), ("5", None), ("6", None), ("7", None)]
 
 
 def test_only_a_real_id_marks_the_date_list(spark):

@@ -1,6 +1,7 @@
-"""The day-partitioned snapshot store and versioned tables."""
+"""The snapshot store and versioned tables."""
 
 import datetime
+import os
 import tempfile
 from collections import Counter
 
@@ -43,3 +44,18 @@ def test_versioned_table_reads_newest_complete_version(spark):
     assert (v0, v1) == (0, 1)
     assert table.read().count() == 5
     assert table.read(0).count() == 3
+
+
+def test_an_upsert_leaves_other_documents_files_untouched(spark):
+    def files():
+        return {os.path.join(f, n): os.stat(os.path.join(f, n)).st_mtime_ns for f, _, names in os.walk(store.root) for n in names if n.endswith(".parquet")}
+
+    store, day = SnapshotStore(spark, tempfile.mkdtemp(prefix="store-")), D(2018, 1, 1)
+    make = lambda *docs: spark.createDataFrame([(s, day, d) for s, d in docs], "station string, day date, data string")
+    store.seed(make(("a", "1"), ("b", "1"), ("0102", "1")))
+    store.upsert(make(("a", "2"), ("b", "2")))
+    before = files()
+    store.upsert(make(("a", "3")))
+    changed = {f for f in before.keys() ^ files().keys()} | {f for f, at in files().items() if before.get(f, at) != at}
+    assert changed and all("/station=a/day=2018-01-01/" in f for f in changed)
+    assert rows(store.read()) == Counter([("a", day, "3"), ("b", day, "2"), ("0102", day, "1")])
