@@ -161,3 +161,66 @@ def chart_week_over_week(plays: DataFrame, as_of: int) -> DataFrame:
         (F.col("rank_before") - F.col("rank_now")).alias("movement"),
         F.when(F.col("rank_before").isNull(), "new")
          .when(F.col("rank_now").isNull(), "dropped").otherwise("stayed").alias("status"))
+
+
+def weekly_counts(plays: DataFrame, as_of: int) -> DataFrame:
+    """Plays per song for every week that ends a whole number of weeks before ``as_of``.
+
+    Both ends of a week belong to it, so a play exactly between two weeks counts
+    in both.  Plays without a time or after ``as_of`` count in none.
+    """
+    age = F.lit(as_of) - F.col("play_time")
+    end = F.lit(as_of) - F.floor(age / WEEK) * WEEK
+    ends = F.when((age % WEEK == 0) & (age > 0), F.array(end, end + WEEK)).otherwise(F.array(end))
+    timed = plays.where(age >= 0).select("station", "artist", "song", F.explode(ends).alias("chart_time"))
+    return timed.groupBy("station", "chart_time", "artist", "song").agg(F.count(F.lit(1)).alias("play_count"))
+
+
+def chart_history(plays: DataFrame, as_of: int, limit: int | None = None) -> DataFrame:
+    """Every station's chart of every week, each ranked with its own week's hash."""
+    week = F.floor(F.col("chart_time") / WEEK)
+    counts = weekly_counts(plays, as_of).withColumn("tiebreak", weekly_hash(F.col("artist"), F.col("song"), week))
+    return rank_songs(counts, ["station", "chart_time"], "tiebreak", limit).select("station", "chart_time", "rank", "artist", "song", "play_count")
+
+
+def chart_trends(charts: DataFrame) -> DataFrame:
+    """Each song's career in the charts of its station: entry, peak, weeks, longest run and returns.
+
+    A run goes on from one of the station's charts to the next it has, however
+    many weeks lie between them.
+    """
+    of_station = Window.partitionBy("station").orderBy("chart_time")
+    turns = charts.select("station", "chart_time").distinct().withColumn("turn", F.row_number().over(of_station))
+    song = ["station", "artist", "song"]
+    # Within a run, the number of the chart and that of the song's appearance grow together.
+    placed = charts.join(turns, ["station", "chart_time"]).withColumn(
+        "run", F.col("turn") - F.row_number().over(Window.partitionBy(*song).orderBy("chart_time")))
+    runs = placed.groupBy(*song, "run").agg(
+        F.count(F.lit(1)).alias("length"), F.min("chart_time").alias("first"), F.max("chart_time").alias("last"), F.min(F.struct("rank", "chart_time")).alias("peak"))
+    return runs.groupBy(*song).agg(
+        F.min("first").alias("first_chart"), F.max("last").alias("last_chart"), F.sum("length").alias("weeks"), F.min("peak").alias("peak"),
+        F.max("length").alias("longest_run"), (F.count(F.lit(1)) - 1).alias("returns")).select(
+        *song, "first_chart", "last_chart", "weeks", F.col("peak.rank").alias("peak_rank"), F.col("peak.chart_time").alias("peak_chart"), "longest_run", "returns")
+
+
+def rotation_depth(counts: DataFrame) -> DataFrame:
+    """How many songs make up half and nine tenths of a station's plays in each week.
+
+    Songs are first counted by their number of plays; a week has few such numbers,
+    however many songs it has.
+    """
+    week = ["station", "chart_time"]
+    levels = counts.groupBy(*week, "play_count").agg(F.count(F.lit(1)).alias("songs"))
+    above = Window.partitionBy(*week).orderBy(F.desc("play_count")).rowsBetween(Window.unboundedPreceding, -1)
+    total = Window.partitionBy(*week)
+    plays = F.col("play_count") * F.col("songs")
+    levels = levels.select(*week, "play_count", "songs", F.sum(plays).over(total).alias("n_plays"), F.sum("songs").over(total).alias("n_songs"),
+                           F.coalesce(F.sum(plays).over(above), F.lit(0)).alias("plays_above"), F.coalesce(F.sum("songs").over(above), F.lit(0)).alias("songs_above"))
+
+    def songs_for(tenths: int) -> Column:
+        # Whole numbers throughout, so that a share of exactly so many tenths is enough.
+        missing = tenths * F.col("n_plays") - 10 * F.col("plays_above")
+        more = F.ceil(missing / (10 * F.col("play_count")))
+        return F.min(F.when((missing > 0) & (more <= F.col("songs")), F.col("songs_above") + more))
+
+    return levels.groupBy(*week).agg(F.first("n_plays").alias("n_plays"), F.first("n_songs").alias("n_songs"), songs_for(5).alias("songs_50"), songs_for(9).alias("songs_90"))

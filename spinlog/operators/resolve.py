@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinlog.functions.text import artist_key, match_form, search_query, strip_space, title_key
+from spinlog.session import materialize
 
 KEYS = ["artist_key", "song_key"]
 
@@ -47,23 +48,23 @@ def search_requests(misses: DataFrame) -> DataFrame:
 def catalog_prefix_match(misses: DataFrame, catalog: DataFrame) -> DataFrame:
     """The best catalogue track per miss by equal artist and title prefix.
 
-    Only catalogue rows of artists that have a miss are read on; each of their
-    titles is expanded into its prefixes so that the search is an equi-join on
-    (artist, prefix) = (artist, miss title).  The join therefore yields exactly
-    the real candidates, never all pairs of an artist, and the best one per
-    miss is kept by an aggregation that combines map-side.
+    Catalogue titles are cut to the lengths that titles of the same artist's
+    misses have, so that the search is an equi-join on (artist, prefix) =
+    (artist, miss title).  The join therefore yields exactly the real candidates,
+    never all pairs of an artist, and the best one per miss is kept by an
+    aggregation that combines map-side.
     """
     wanted = (misses.select(*KEYS,
                             match_form(F.col("artist_key")).alias("m_artist"),
                             match_form(F.col("song_key")).alias("m_title"))
               .where(F.length("m_title") > 0))
+    lengths = wanted.groupBy("m_artist").agg(F.collect_set(F.length("m_title")).alias("lengths"))
     cat = (catalog.select("song_id", "popularity",
                           match_form(artist_key(F.col("artist"))).alias("m_artist"),
                           match_form(title_key(F.col("title"))).alias("c_title"))
-           .join(wanted.select("m_artist").distinct(), "m_artist", "left_semi")
-           .where(F.length("c_title") > 0))
-    prefixes = cat.select("song_id", "popularity", "m_artist", "c_title",
-                          F.explode(F.sequence(F.lit(1), F.length("c_title"))).alias("n"))
+           .join(lengths, "m_artist"))
+    fitting = F.filter("lengths", lambda n: n <= F.length("c_title"))
+    prefixes = cat.select("song_id", "popularity", "m_artist", "c_title", F.explode(fitting).alias("n"))
     prefixes = prefixes.withColumn("m_title", F.expr("substring(c_title, 1, n)"))
     cand = wanted.join(prefixes, ["m_artist", "m_title"])
     exact = F.col("c_title") == F.col("m_title")
@@ -114,3 +115,21 @@ def resolution_rate(chart: DataFrame, resolved: DataFrame) -> DataFrame:
         (F.col("n_rows") - F.col("n_cache") - F.col("n_catalog")).alias("n_unresolved"),
         ((F.col("n_cache") + F.col("n_catalog")) / F.col("n_rows")).cast("double")
         .alias("resolved_share"))
+
+
+def track_airplay(plays: DataFrame, cache: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Plays, stations, names and first and last play time of every played track.
+
+    Plays are added up by name and station before names are resolved.  All plays
+    whose name does not resolve share the row with a NULL song_id.
+    """
+    names = materialize(with_keys(plays.groupBy("artist", "song", "station").agg(
+        F.count(F.lit(1)).alias("n"), F.min("play_time").alias("first"), F.max("play_time").alias("last"))))
+    keys = names.select(*KEYS).where("artist_key is not null and song_key is not null").distinct()
+    lookup = materialize(keys.join(cache_index(cache), KEYS, "left"))
+    misses = lookup.where("cached_id is null").select(*KEYS)
+    found = catalog_prefix_match(misses, catalog).select(*KEYS, "song_id")
+    ids = lookup.where("cached_id is not null").select(*KEYS, F.col("cached_id").alias("song_id")).unionByName(found)
+    return names.join(ids, KEYS, "left").groupBy("song_id").agg(
+        F.sum("n").alias("n_plays"), F.count_distinct("station").alias("n_stations"), F.count_distinct(F.struct("artist", "song")).alias("n_names"),
+        F.min("first").alias("first_play"), F.max("last").alias("last_play"))

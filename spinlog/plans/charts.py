@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spinlog.functions.timekeys import WEEK
 from spinlog.operators import charts as C
 from spinlog.operators import counts as N
 from spinlog.operators import plays as P
@@ -92,4 +93,20 @@ def network_chart(spark: SparkSession, folder: str, as_of: int = CHART_TIME,
 
 def chart_week_over_week(spark: SparkSession, folder: str, as_of: int = CHART_TIME) -> DataFrame:
     """Rank movement between last week's and this week's charts."""
-    return C.chart_week_over_week(materialize(_plays(spark, folder)), as_of)
+    recent = _plays(spark, folder).where(F.col("play_time") >= as_of - 2 * WEEK)
+    return C.chart_week_over_week(materialize(recent), as_of)
+
+
+def chart_history(spark: SparkSession, folder: str, as_of: int = CHART_TIME) -> DataFrame:
+    """Every station's full weekly chart for every week of stored history."""
+    return C.chart_history(_plays(spark, folder), as_of)
+
+
+def chart_trends(spark: SparkSession, folder: str, as_of: int = CHART_TIME, n: int = 100) -> DataFrame:
+    """Every song's career in its station's weekly top ``n``."""
+    return C.chart_trends(materialize(C.chart_history(_plays(spark, folder), as_of, limit=n)))
+
+
+def station_rotation_depth(spark: SparkSession, folder: str, as_of: int = CHART_TIME) -> DataFrame:
+    """Per station and week, how many songs make up half and nine tenths of the plays."""
+    return C.rotation_depth(C.weekly_counts(_plays(spark, folder), as_of))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinlog.operators import charts as C
@@ -113,10 +113,12 @@ def playlist_assemble(spark: SparkSession, folder: str, as_of: int = CHART_TIME)
     return out.select("spec_no", "playlist_id", "track_ids", "n_tracks")
 
 
-def track_cache_upsert(spark: SparkSession, folder: str, as_of: int = CHART_TIME) -> DataFrame:
-    """The name cache after saving this run's placed catalogue matches (not written)."""
+def track_cache_upsert(spark: SparkSession, folder: str, as_of: int = CHART_TIME,
+                       out: str | None = None) -> DataFrame:
+    """Save the placed catalogue matches as a new version of the name cache; returns that version."""
     t = TableFolder(spark, folder)
-    return L.track_cache_upsert(t.track_cache, _placed(t, as_of))
+    cache = VersionedTable(spark, out or work_folder(spark, "track_cache"), TRACK_CACHE)
+    return cache.read(cache.save(L.track_cache_upsert(t.track_cache, _placed(t, as_of))))
 
 
 def cache_eviction_report(spark: SparkSession, folder: str, as_of: int = CHART_TIME) -> DataFrame:
@@ -139,52 +141,53 @@ class PublishTargets:
 
 
 def publish(spark: SparkSession, t: TableFolder, targets: PublishTargets, as_of: int,
-            snapshots: DataFrame | None = None) -> DataFrame:
+            snapshots: DataFrame | None = None, resume: bool = False) -> DataFrame:
     """Resolve, cut and assemble every chart, then save cache, directory and contents.
 
-    The given cache and directory are the inputs; the placed rows are written
-    once and every saved table is derived from that copy, so the chart work is
-    not repeated per output and a repeated run on the same inputs saves the
-    same tables again.
+    The cache and the directory are read as given in the tables, so repeating a
+    run on the same inputs saves the same tables again.  With ``resume`` they are
+    those that the last run saved, where there was one.  Either way, playlists
+    that no spec targets and those created by earlier runs stay as they are.
     """
     specs = t.chart_specs
-    cache = t.track_cache
-    directory = t.playlists
-    contents = targets.contents.read()
-    v = targets.placed.save(_placed(t, as_of, snapshots, cache))
-    placed = targets.placed.read(v)
-    chosen = L.playlist_get_or_create(specs, directory)
-    published = L.playlist_assemble(chosen, placed)
-    new_cache = L.track_cache_upsert(cache, placed)
-    created = (published.where(F.col("created"))
-               .groupBy("playlist_id").agg(F.min("spec_no").alias("spec_no"),
-                                           F.min_by("name", "spec_no").alias("name")))
-    top = directory.agg(F.max("pos").alias("m")).first()
-    base = -1 if top is None or top["m"] is None else int(top["m"])
-    added = created.select(
-        (F.lit(base) + F.row_number().over(Window.orderBy("spec_no"))).cast("long").alias("pos"),
-        "playlist_id", "name")
-    new_directory = directory.select("pos", "playlist_id", "name").unionByName(added)
-    new_contents = L.playlist_replace(contents, published, new_directory)
-    targets.cache.save(new_cache)
+    saved_cache, saved_directory = targets.cache.read(), targets.directory.read()
+    cache = saved_cache if resume and saved_cache is not None else t.track_cache
+    directory = saved_directory if resume and saved_directory is not None else t.playlists
+    # Everything saved is derived from one copy of the placed rows and of the lists.
+    placed = targets.placed.read(targets.placed.save(_placed(t, as_of, snapshots, cache)))
+    published = materialize(L.playlist_assemble(L.playlist_get_or_create(specs, directory), placed))
+    new_directory = L.extend_directory(directory, saved_directory, published)
+    new_contents = L.playlist_replace(targets.contents.read(), published)
+    targets.cache.save(L.track_cache_upsert(cache, placed))
     targets.directory.save(new_directory)
     targets.contents.save(new_contents)
-    return published.select("spec_no", "name", "playlist_id", "created", "track_ids", "n_tracks")
+    return published.select("spec_no", "name", "playlist_id", "created", "track_ids", "n_tracks", "n_cached")
 
 
 def playlist_publish(spark: SparkSession, folder: str, as_of: int = CHART_TIME,
                      out: str | None = None) -> DataFrame:
     """Fill every chart's playlist and save the cache, directory and contents."""
     targets = PublishTargets(spark, out or work_folder(spark, "publish"))
-    return publish(spark, TableFolder(spark, folder), targets, as_of)
+    return publish(spark, TableFolder(spark, folder), targets, as_of).drop("n_cached")
 
 
-def playlist_replace(spark: SparkSession, folder: str, as_of: int = CHART_TIME,
+def playlist_replace(spark: SparkSession, folder: str, contents: DataFrame, as_of: int = CHART_TIME,
                      out: str | None = None) -> DataFrame:
-    """Playlist contents after a publishing run: targets replaced, others untouched."""
+    """What every playlist of the directory holds after a publishing run.
+
+    ``contents`` (playlist_id, track_ids, n_tracks) is what playlists held before
+    the first run that saves under ``out``.
+    """
     targets = PublishTargets(spark, out or work_folder(spark, "publish"))
+    targets.contents.seed(contents)
     publish(spark, TableFolder(spark, folder), targets, as_of)
-    return targets.contents.read()
+    return L.directory_contents(targets.directory.read(), targets.contents.read())
+
+
+def track_airplay(spark: SparkSession, folder: str) -> DataFrame:
+    """Airplay of every track over all stations and spellings; names that resolve to none share a row."""
+    t = TableFolder(spark, folder)
+    return R.track_airplay(P.play_log(t.snapshots, t.stations), t.track_cache, t.track_catalog)
 
 
 def _matcher(t: TableFolder):
