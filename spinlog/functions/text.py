@@ -11,6 +11,8 @@ _SPACE = r"[ \t\n\r\x0B\f]"
 _NON_ASCII = r"[^\x00-\x7F]"
 _EDGE_SPACE = f"^{_SPACE}+|{_SPACE}+$"
 _BRACKETED = r"\([^)]*\)"
+# What marks a version of a song: bracketed parts, and words after a dash with space around it.
+_VERSION = r"\([^)]*\)|\[[^\]]*\]|\s[-\u2013]\s.*$"
 # The article removed from titles: capital T, one trailing space, anywhere.
 TITLE_ARTICLE = "The "
 
@@ -54,3 +56,13 @@ def match_form(c: Column) -> Column:
 def search_query(artist: Column, title: Column) -> Column:
     """The search request text 'artist:<a> track:<t>*', names inserted unchanged."""
     return F.concat(F.lit("artist:"), artist, F.lit(" track:"), title, F.lit("*"))
+
+
+def _bare(c: Column) -> Column:
+    """Lower-cased words of letters and digits of any script, one space between them."""
+    return F.trim(F.regexp_replace(F.lower(c), r"[^\p{L}\p{M}\p{N}]+", " "))
+
+
+def name_form(c: Column) -> Column:
+    """A name without case, punctuation and version notes; one that is nothing else keeps its notes."""
+    return F.coalesce(F.nullif(_bare(F.regexp_replace(c, _VERSION, "")), F.lit("")), _bare(c))

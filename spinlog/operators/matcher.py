@@ -19,7 +19,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinlog.functions.text import artist_key, match_form, title_key
+from spinlog.functions.text import artist_key, match_form, name_form, title_key
+from spinlog.session import materialize
 
 NAME = ["artist_key", "song_key"]
 
@@ -170,3 +171,45 @@ def top1_accuracy(scored: DataFrame) -> DataFrame:
     best = F.min_by(F.col("label"), F.struct(-F.col("score"), F.col("song_id")))
     per_name = scored.groupBy(*NAME).agg(best.alias("hit"))
     return per_name.agg(F.count(F.lit(1)).alias("names"), F.avg("hit").alias("accuracy"))
+
+
+def one_letter_out(c: Column) -> Column:
+    """Hashes of a text and of each text that one letter less gives; texts one edit apart share one."""
+    cut = F.transform(F.sequence(F.lit(1), F.length(c)), lambda i: F.xxhash64(F.concat(F.substring(c, F.lit(1), i - 1), F.substring(c, i + 1, F.length(c)))))
+    return F.array_distinct(F.array_append(cut, F.xxhash64(c)))
+
+
+def same_name_pairs(names: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Pairs of a played name (artist, song) and a track that are the same name in another spelling.
+
+    Names are compared without case, accents, punctuation and version notes, in
+    any script.  They may differ by one letter if the played word in question
+    occurs nowhere in the catalogue: it is then a misspelling, not another word.
+    Both are looked up by equal keys, so no name meets a track unlike it.
+    """
+    form = lambda artist, title: F.concat_ws("\n", name_form(transliterate(F.col(artist))), name_form(transliterate(F.col(title))))
+    played = materialize(names.select("artist", "song", form("artist", "song").alias("name")).where("artist is not null and song is not null and trim(name) <> ''"))
+    tracks = materialize(catalog.select("song_id", form("artist", "title").alias("track")))
+    keys = tracks.select("song_id", "track", F.explode(one_letter_out(F.col("track"))).alias("key"))
+    pairs = played.select("*", F.explode(one_letter_out(F.col("name"))).alias("key")).join(keys, "key").drop("key").distinct()
+    pairs = materialize(pairs.where(F.levenshtein("name", "track") <= 1))
+    words = lambda c: F.split(c, r"[ \n]")
+    known = tracks.select(F.explode(words(F.col("track"))).alias("word")).distinct()
+    odd = pairs.where("name <> track").select("artist", "song", "song_id", F.explode_outer(F.array_except(words(F.col("name")), words(F.col("track")))).alias("word"))
+    misspelt = odd.join(known, "word", "left_anti").where("word is not null").select("artist", "song", "song_id").distinct()
+    return pairs.where("name = track").select("artist", "song", "song_id").unionByName(misspelt)
+
+
+def pick_tracks(model, names: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The track that the scorer prefers among those of the same name, for each played (artist, song) that has any.
+
+    A track whose names are equal but for case and outer white space comes before all others.
+    """
+    pairs = same_name_pairs(names, catalog)
+    a = pairs.withColumn("m_title", match_form(title_key(transliterate(F.col("song"))))).select(
+        "artist", "song", "song_id", artist_key(F.col("artist")).alias("artist_key"), title_key(F.col("song")).alias("song_key"), "m_title", _words(F.col("m_title")).alias("m_words"))
+    scored = score(model, with_features(a.join(catalog_forms(catalog, transliterated=True), "song_id")))
+    given = catalog.select("song_id", match_form(F.col("artist")).alias("t_artist"), match_form(F.col("title")).alias("t_title"))
+    exact = (match_form(F.col("artist")) == F.col("t_artist")) & (match_form(F.col("song")) == F.col("t_title"))
+    best = F.min_by("song_id", F.struct(~exact, -F.col("score"), F.col("song_id")))
+    return scored.join(given, "song_id").groupBy("artist", "song").agg(best.alias("song_id"))

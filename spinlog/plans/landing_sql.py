@@ -271,7 +271,7 @@ GROUP BY r.station, r.day
 """
 
 
-def _over_updated_store(sql: str) -> str:
+def over_updated_store(sql: str) -> str:
     """``sql`` (a statement over ``snapshots``) evaluated over the store after both ingests.
 
     The updated store keeps every stored day that no landed fetch replaces and
@@ -301,8 +301,8 @@ def _statements():
 _CHARTS, _PUBLISH, _ALL_TIME = _statements()
 
 # One scheduled run: publishing over the store after ingesting all of landing.
-HOURLY_RUN_SQL = _over_updated_store(_PUBLISH)
+HOURLY_RUN_SQL = over_updated_store(_PUBLISH)
 # Charts rebuilt over the store after the landed responses are applied.
-INCREMENTAL_REFRESH_SQL = _over_updated_store(_CHARTS)
+INCREMENTAL_REFRESH_SQL = over_updated_store(_CHARTS)
 # All-time counts over the store after the landed responses are applied.
-STREAMING_PLAY_COUNTS_SQL = _over_updated_store(_ALL_TIME)
+STREAMING_PLAY_COUNTS_SQL = over_updated_store(_ALL_TIME)

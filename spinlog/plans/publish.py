@@ -149,14 +149,18 @@ def publish(spark: SparkSession, t: TableFolder, targets: PublishTargets, as_of:
     those that the last run saved, where there was one.  Either way, playlists
     that no spec targets and those created by earlier runs stay as they are.
     """
-    specs = t.chart_specs
     saved_cache, saved_directory = targets.cache.read(), targets.directory.read()
     cache = saved_cache if resume and saved_cache is not None else t.track_cache
     directory = saved_directory if resume and saved_directory is not None else t.playlists
+    return save_playlists(t.chart_specs, _placed(t, as_of, snapshots, cache), cache, directory, targets)
+
+
+def save_playlists(specs: DataFrame, placed: DataFrame, cache: DataFrame, directory: DataFrame, targets: PublishTargets) -> DataFrame:
+    """Fill each spec's playlist with its placed rows and save cache, directory and contents; returns the playlists."""
     # Everything saved is derived from one copy of the placed rows and of the lists.
-    placed = targets.placed.read(targets.placed.save(_placed(t, as_of, snapshots, cache)))
+    placed = targets.placed.read(targets.placed.save(placed))
     published = materialize(L.playlist_assemble(L.playlist_get_or_create(specs, directory), placed))
-    new_directory = L.extend_directory(directory, saved_directory, published)
+    new_directory = L.extend_directory(directory, targets.directory.read(), published)
     new_contents = L.playlist_replace(targets.contents.read(), published)
     targets.cache.save(L.track_cache_upsert(cache, placed))
     targets.directory.save(new_directory)
@@ -215,3 +219,27 @@ def learned_matcher_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     t = TableFolder(spark, folder)
     model, pairs = _matcher(t)
     return M.top1_accuracy(M.score(model, pairs.where(M.held_out(pairs))))
+
+
+def matcher_picks_applied(spark: SparkSession, folder: str, as_of: int = CHART_TIME,
+                          out: str | None = None) -> DataFrame:
+    """Publish playlists with learned picks for names that cache and search miss; returns every chart row with its source.
+
+    Learned picks are placed like other tracks but not saved into the cache,
+    which keeps only what the search confirmed.
+    """
+    t = TableFolder(spark, folder)
+    chart = _charts(t, as_of)
+    resolved = materialize(R.resolve_tracks(chart, t.track_cache, t.track_catalog))
+    rest = R.with_keys(chart.join(resolved.select("spec_no", "rank"), ["spec_no", "rank"], "left_anti"))
+    model = M.fit_scorer(materialize(M.training_pairs(t.track_cache, t.track_catalog)))
+    picks = materialize(M.pick_tracks(model, rest.select("artist", "song").distinct(), t.track_catalog))
+    learned = rest.join(picks, ["artist", "song"]).withColumn("from_cache", F.lit(None).cast("boolean"))
+    found = materialize(resolved.unionByName(learned))
+    specs = t.chart_specs
+    targets = PublishTargets(spark, out or work_folder(spark, "publish"))
+    save_playlists(specs, L.first_n_resolved(found, specs, _max_size(specs)), t.track_cache, t.playlists, targets)
+    source = F.when(F.col("from_cache"), "cache").when(~F.col("from_cache"), "search").when(F.col("song_id").isNotNull(), "learned")
+    placed = targets.placed.read().select("spec_no", "rank", "position")
+    return (chart.join(found.select("spec_no", "rank", "song_id", "from_cache"), ["spec_no", "rank"], "left").join(placed, ["spec_no", "rank"], "left")
+            .select("spec_no", "rank", "artist", "song", "song_id", source.alias("source"), "position"))

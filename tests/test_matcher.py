@@ -2,6 +2,7 @@
 
 from spinlog.operators import matcher as M
 from spinlog.plans import publish
+from spinlog.sources.tables import TableFolder
 
 
 def test_held_out_accuracy(spark, sf_dir):
@@ -39,3 +40,26 @@ def test_picks_within_artist_and_rejects_strangers(spark):
     assert picks[("Dano", "Orbt Brkn")].best_candidate == "id_broken"
     assert picks[("Zed", "Nowhere")].n_candidates == 0
     assert picks[("Zed", "Nowhere")].song_id is None
+
+
+def test_names_are_found_in_other_spellings_and_scripts(spark, small_dir):
+    t = TableFolder(spark, small_dir)
+    model = M.fit_scorer(M.training_pairs(t.track_cache, t.track_catalog))
+    # Made-up tracks and played names; the last four played names are other songs.
+    tracks = [("k", "Кино", "Группа крови"), ("s", "椎名林檎", "丸の内サディスティック"), ("l", "Abra", "Last River"), ("m", "Abra", "Lost Rivers"), ("g", "Zoë", "Glow - Remix"), ("i", "Zoë", "(Intro)")]
+    played = {("КИНО", "Группа крови (Live)"): "k", ("椎名林檎", "丸の内サディスティック"): "s", ("abra", "Last Rivver"): "l", ("Zoe", "Glow!"): "g", ("zoë ", "(intro)"): "i",
+              ("椎名林檎", "Группа крови"): None, ("Abra", "Lost River"): None, (None, "Glow"): None, ("Zoë", " "): None}
+    catalog = spark.createDataFrame([(*r, 5) for r in tracks], "song_id string, artist string, title string, popularity long")
+    names = spark.createDataFrame(list(played), "artist string, song string")
+    assert {(r.artist, r.song): r.song_id for r in M.pick_tracks(model, names, catalog).collect()} == {k: v for k, v in played.items() if v}
+
+
+def test_picks_fill_playlists_but_not_the_cache(spark, sf_dir, tmp_path):
+    rows = publish.matcher_picks_applied(spark, sf_dir, out=str(tmp_path)).collect()
+    learned = {r.song_id for r in rows if r.source == "learned"}
+    targets = publish.PublishTargets(spark, str(tmp_path))
+    placed = [r for r in rows if r.position is not None]
+    lists = {r.playlist_id: r.track_ids for r in targets.contents.read().collect()}
+    assert learned and len(placed) == sum(map(len, lists.values())) and all((r.song_id is None) == (r.source is None) for r in rows)
+    names = {(r.song_id, r.song_key) for r in targets.cache.read().collect()} - {(r.song_id, r.song_key) for r in TableFolder(spark, sf_dir).track_cache.collect()}
+    assert not learned & {i for i, _ in names} - {r.song_id for r in rows if r.source == "search"}
