@@ -190,7 +190,7 @@ def score(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: s
         # A last entry above all sequences, so that every search ends inside.
         usual, model = np.append(usual, np.iinfo(np.int64).max), np.append(model, 0)
         known, plain = (np.append(np.array(frequent[c], float), 0) for c in ("known", "base"))
-        end = table[""]
+        end = table.get("", -1)  # missing only if there are no texts
 
         def work(ids, texts, more):
             lowered = [ascii_lower(t) for t in texts]

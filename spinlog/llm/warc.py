@@ -60,11 +60,12 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild all records of an archive: header columns, payload and the whole record as bytes.
 
-    A payload that no longer fits its digest raises an error.
+    A payload that is missing or no longer fits its digest raises an error.
     """
     headers = spark.read.parquet(f"{folder}/{HEADERS}")
     payloads = spark.read.parquet(f"{folder}/{PAYLOADS}")
     damaged = F.raise_error(F.concat(F.lit("damaged payload "), F.col("digest")))
     checked = payloads.withColumn("payload", F.when(F.sha2("payload", 256) == F.col("digest"), F.col("payload")).otherwise(damaged))
-    return headers.join(checked, "digest", "left").withColumn(
+    missing = F.raise_error(F.concat(F.lit("missing payload "), F.col("digest")))
+    return headers.join(checked, "digest", "left").withColumn("payload", F.coalesce("payload", missing)).withColumn(
         "record", F.concat(F.encode("header", "UTF-8"), F.col("payload"), F.encode(F.lit("\r\n\r\n"), "UTF-8")))
