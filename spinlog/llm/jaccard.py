@@ -1,15 +1,19 @@
 """Exact similarity join of documents by their word shingles.
 
-The shingles of each text are put in the order of their hashes.  Two sets that
-are similar enough share one of the first shingles, so lists of these find all
-candidates.  The lists are cut into blocks by set size, and a probe skips the
-blocks that can't hold a partner; position in the order and a small bit sketch
-rule out most others before any text is compared.
+The shingles of each text are put in one common order: by their hashes, but
+those that many documents share come last.  Two sets that are similar enough
+share one of their first shingles, so lists of these find all candidates.  The
+lists are cut into blocks by set size, and a probe skips the blocks that can't
+hold a partner.  Late positions are left out of the lists that smaller sets are
+looked up in, since a shingle found there comes too late for a larger partner.
+A bit sketch then rules out most other candidates before any text is compared.
 
 Groups of close copies would fill the lists with pairs.  So each set is compared
 with a leader first, one that shares its very first shingles.  Sets that are
 linked through leaders have the same answer from then on, and no pair within
-such a component is looked at again.
+such a component is looked at again.  The same goes for what is left: of two
+components, the most promising pair is compared first, and if it links, the
+answers of all their other pairs follow from it.
 """
 
 from __future__ import annotations
@@ -26,8 +30,10 @@ from spinlog.llm.components import components
 from spinlog.llm.texts import WORD, ascii_lower, map_texts, mixed, numbered, on_workers, window_hashes, word_hashes
 from spinlog.session import materialize
 
-#: Longs of a set's bit sketch.
-SKETCH = 8
+#: A shingle is frequent if this share of the documents read together hold it, and at least FREQUENT_MIN of them.
+FREQUENT_SHARE, FREQUENT_MIN = 1 / 500, 8
+#: How many frequent shingles are known to every task. They only set an order, so results don't depend on them.
+FREQUENT_MOST = 200_000
 #: How often a set meets a leader, each time in another order of hashes.
 LEADERS = 2
 
@@ -39,29 +45,63 @@ def shingles(hashes: np.ndarray, width: int) -> np.ndarray:
     return np.unique(window_hashes(hashes, min(width, len(hashes))))
 
 
-def sketch(values: np.ndarray) -> np.ndarray:
+def sketch(values: np.ndarray) -> bytes:
     """One bit for each residue: whether the number of shingles there is odd.
 
-    Sets can't differ in more bits than in shingles.
+    Sets can't differ in more bits than in shingles.  There are two to four bits
+    for each shingle, a power of two, so that sketches of two sizes can be compared.
     """
-    odd = np.bincount((mixed(values) % np.uint64(64 * SKETCH)).astype(np.int64), minlength=64 * SKETCH) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+    bits = max(256, 1 << (2 * len(values)).bit_length())
+    odd = np.bincount((mixed(values) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def sketch_distance(a: bytes, b: bytes) -> int:
+    """In how many bits two sketches differ, the larger one folded to the size of the other."""
+    x, y = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+    if len(x) < len(y):
+        y = np.bitwise_xor.reduce(y.reshape(-1, len(x)))
+    return int(np.bitwise_count(x.view(np.uint64) ^ y.view(np.uint64)).sum())
+
+
+def shingle_sets(texts: list[str], width: int) -> list[np.ndarray]:
+    """The set of each text, A-Z lower-cased."""
+    words, ends, distinct = numbered([ascii_lower(t) for t in texts])
+    hashes = word_hashes(distinct)[words] if distinct else np.empty(0, np.uint64)
+    return [shingles(hashes[start:end], width) for start, end in zip(np.concatenate([[0], ends[:-1]]), ends)]
+
+
+def frequent_shingles(docs: DataFrame, id_col: str, text_col: str, width: int) -> np.ndarray:
+    """Shingles that many documents share, sorted, at most ``FREQUENT_MOST``.
+
+    All texts are read.  What a share of all documents holds, at least one slice
+    of them holds in that share, so each slice reports only its own frequent ones.
+    """
+    def make():
+        def work(ids, texts):
+            held, counts = np.unique(np.concatenate(shingle_sets(texts, width)), return_counts=True)
+            often = counts >= max(FREQUENT_MIN, FREQUENT_SHARE * len(texts))
+            return {"shingle": held[often].view(np.int64), "held": counts[often]}
+
+        return work
+
+    counts = map_texts(docs, id_col, text_col, "shingle long, held long", make).groupBy("shingle").agg(F.sum("held").alias("held"))
+    top = counts.orderBy(F.desc("held"), "shingle").limit(FREQUENT_MOST).select("shingle").toPandas()
+    return np.sort(top["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
 def describe(docs: DataFrame, id_col: str, text_col: str, width: int, similarity: Fraction) -> DataFrame:
     """Each text's set size and digest, its first shingles, its sketch, its leaders' keys and its packed words."""
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, id_col, text_col, width))
+
     def make():
         from zstandard import ZstdCompressor
 
-        pack = ZstdCompressor(level=1)
+        pack, last = ZstdCompressor(level=1), frequent.value
 
         def work(ids, texts):
-            texts = [ascii_lower(t) for t in texts]
-            words, ends, distinct = numbered(texts)
-            hashes = word_hashes(distinct)[words] if distinct else np.empty(0, np.uint64)
             out = {c: [] for c in ("n", "digest", "first", "sketch", "keys")}
-            for start, end in zip(np.concatenate([[0], ends[:-1]]), ends):
-                own = shingles(hashes[start:end], width)
+            for own in shingle_sets(texts, width):
                 n = len(own)
                 # A partner shares at least this many, so one of them is among the first others.
                 first = n - math.ceil(similarity * n) + 1 if n else 0
@@ -69,26 +109,52 @@ def describe(docs: DataFrame, id_col: str, text_col: str, width: int, similarity
                 for turn in range(LEADERS if n else 0):
                     order = own if not turn else np.sort(mixed(own + np.uint64(turn)))
                     keys.append(int((mixed(order[:1]) + order[min(1, n - 1)]).view(np.int64)[0]) ^ turn)
+                often = np.isin(own, last, assume_unique=True)
                 out["n"].append(n)
                 out["digest"].append(int((mixed(own + np.uint64(77)).sum(dtype=np.uint64) ^ np.uint64(n)).view(np.int64)) if n else None)
-                out["first"].append(own[:first].view(np.int64))
+                out["first"].append(np.concatenate([own[~often], own[often]])[:first].view(np.int64))
                 out["sketch"].append(sketch(own))
                 out["keys"].append(keys)
-            return out | {"id": ids, "packed": [pack.compress(t.encode()) for t in texts]}
+            return out | {"id": ids, "packed": [pack.compress(ascii_lower(t).encode()) for t in texts]}
 
         return work
 
     return map_texts(docs, id_col, text_col, (
-        f"id {docs.schema[id_col].dataType.simpleString()}, n long, digest long, first array<long>, sketch array<long>, "
+        f"id {docs.schema[id_col].dataType.simpleString()}, n long, digest long, first array<long>, sketch binary, "
         "keys array<long>, packed binary"), make)
 
 
+def with_both(pairs: DataFrame, described: DataFrame, *columns: str) -> DataFrame:
+    """Pairs ``a``, ``b`` with columns of both documents; only rows of documents in a pair are moved."""
+    ids = pairs.select(F.col("a").alias("id")).union(pairs.select(F.col("b").alias("id"))).distinct()
+    own = described.select("id", *columns).join(ids, "id", "left_semi")
+    for side in ("a", "b"):
+        pairs = pairs.join(own.withColumnsRenamed({"id": side} | {c: f"{c}_{side}" for c in columns}), side)
+    return pairs
+
+
+def screen(pairs: DataFrame, described: DataFrame, similarity: Fraction) -> DataFrame:
+    """The pairs that may be similar enough by their sketches, with ``differ``, a lower bound of what they don't share."""
+    on_workers(pairs.sparkSession)
+    top, bottom = similarity.denominator - similarity.numerator, similarity.denominator + similarity.numerator
+    names = pairs.columns
+
+    def check(batches):
+        for batch in batches:
+            sizes = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
+            differ = np.fromiter((sketch_distance(a.as_py(), b.as_py()) for a, b in zip(batch.column("sketch_a"), batch.column("sketch_b"))),
+                                 np.int64, batch.num_rows)
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), pa.array(differ)], [*names, "differ"]).filter(
+                pa.array(differ * bottom <= sizes * top))
+
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pairs.schema)
+    return with_both(pairs, described, "n", "sketch").mapInArrow(check, f"{schema}, differ long")
+
+
 def verify(pairs: DataFrame, described: DataFrame, width: int, similarity: Fraction) -> DataFrame:
     """The pairs ``a``, ``b`` whose texts are similar enough, by their whole sets."""
     on_workers(pairs.sparkSession)
-    texts = described.select("id", "packed")
-    both = (pairs.join(texts.withColumnsRenamed({"id": "a", "packed": "text_a"}), "a")
-            .join(texts.withColumnsRenamed({"id": "b", "packed": "text_b"}), "b"))
+    both = with_both(pairs.select("a", "b"), described, "packed")
 
     def check(batches):
         from zstandard import ZstdDecompressor
@@ -105,41 +171,55 @@ def verify(pairs: DataFrame, described: DataFrame, width: int, similarity: Fract
             for start in range(0, batch.num_rows, 1000):
                 part, seen = batch.slice(start, 1000), {}
                 good = []
-                for a, b in zip(part.column("text_a").to_pylist(), part.column("text_b").to_pylist()):
+                for a, b in zip(part.column("packed_a").to_pylist(), part.column("packed_b").to_pylist()):
                     x, y = whole(a), whole(b)
                     common = len(np.intersect1d(x, y, assume_unique=True))
                     good.append(common * similarity.denominator >= similarity.numerator * (len(x) + len(y) - common))
                 yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b")], ["a", "b"]).filter(pa.array(good, pa.bool_()))
 
     kind = pairs.schema["a"].dataType.simpleString()
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(check, f"a {kind}, b {kind}")
+    return both.mapInArrow(check, f"a {kind}, b {kind}")
 
 
 def candidates(sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """All pairs of different components that may be similar enough.
+    """All pairs of different components that may be similar enough by size and position.
 
-    ``sets`` has ``id``, ``n``, ``first``, ``sketch`` and ``component``.
+    ``sets`` has ``id``, ``n``, ``first`` and ``component``.  Returns ``a``, ``b``
+    and their components ``low`` and ``high``.
     """
-    s = float(similarity)
-    size_class = F.floor(F.log(F.col("n").cast("double")) / -math.log(s))
-    entries = sets.select("id", "n", "component", size_class.alias("block"), F.posexplode("first").alias("place", "shingle"))
+    top, bottom = similarity.denominator - similarity.numerator, similarity.denominator + similarity.numerator
+    entries = sets.select("id", "component", "n", F.posexplode("first").alias("place", "shingle"))
     # Only lists that hold sets of several components can tell anything new.
     open_lists = (entries.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                   .where("low <> high").select("shingle"))
-    entries = materialize(entries.join(open_lists, "shingle"))
-    entries = entries.join(sets.select("id", "sketch"), "id")
-    names = {c: f"{c}_b" for c in ("id", "n", "component", "place", "sketch")}
-    # A partner of equal or larger size is in the same block or the next.
-    probes = entries.withColumn("block", F.explode(F.array("block", F.col("block") + 1)))
-    pairs = probes.join(entries.withColumnsRenamed(names), ["shingle", "block"])
-    most = F.floor((F.col("n") + F.col("n_b")) * ((1 - s) / (1 + s)) + 1e-6)  # shingles in one set only
-    differ = sum((F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("sketch_b", F.lit(i)))) for i in range(SKETCH)), F.lit(0))
-    # Each pair is found by the first shingle that it shares: all before that are in one set only.
+    size_class = F.floor(F.log(F.col("n").cast("double")) / -math.log(similarity) + 1e-9)
+    entries = materialize(entries.join(open_lists, "shingle").withColumn("block", size_class))
+    # A partner of equal or larger size is in the same block or the next, and shares an early shingle of the smaller set.
+    smaller = entries.where(F.col("place") * bottom <= F.col("n") * top).withColumn("block", F.explode(F.array("block", F.col("block") + 1)))
+    names = {c: f"{c}_b" for c in ("id", "n", "component", "place")}
+    pairs = smaller.join(entries.withColumnsRenamed(names), ["shingle", "block"])
     ordered = (F.col("n") < F.col("n_b")) | ((F.col("n") == F.col("n_b")) & (F.col("id") < F.col("id_b")))
     return pairs.where(
-        ordered & (F.col("component") != F.col("component_b")) & (F.col("n") >= F.col("n_b") * (s - 1e-9))
-        & (F.col("place") + F.col("place_b") <= most) & (differ <= most)
-    ).select(F.col("id").alias("a"), F.col("id_b").alias("b")).distinct()
+        ordered & (F.col("component") != F.col("component_b"))
+        & (F.col("n") * similarity.denominator >= F.col("n_b") * similarity.numerator)
+        # Each pair is found by the first shingle that it shares: all before that are in one set only.
+        & ((F.col("place") + F.col("place_b")) * bottom <= (F.col("n") + F.col("n_b")) * top)
+    ).select(F.col("id").alias("a"), F.col("id_b").alias("b"), F.least("component", "component_b").alias("low"),
+             F.greatest("component", "component_b").alias("high")).distinct()
+
+
+def links_between(pairs: DataFrame, described: DataFrame, width: int, similarity: Fraction) -> DataFrame:
+    """Links that join the components of candidate pairs as all links among these would.
+
+    Of each two components the pair with the closest sketches is compared first.
+    Where it links, the other pairs of the two need no comparison.
+    """
+    ordered = F.struct("differ", "a", "b")
+    best = pairs.groupBy("low", "high").agg(F.min(ordered).alias("best")).select("low", "high", "best.a", "best.b")
+    links = materialize(verify(best, described, width, similarity))
+    answered = best.join(links, ["a", "b"], "left_semi").select("low", "high")
+    rest = pairs.join(answered, ["low", "high"], "left_anti").join(best, ["a", "b"], "left_anti")
+    return links.union(verify(materialize(rest), described, width, similarity))
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
@@ -150,21 +230,25 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     the whole sequence of a shorter text.  Two documents link if their sets'
     Jaccard index is at least ``similarity``.  Returns the id, ``n_shingles``
     and ``component_id``, the smallest id reachable by links.  Null and empty
-    texts have no shingles and link with nothing.  Repeated ids are one
-    document each time; other columns are not read.
+    texts have no shingles and link with nothing.  Rows with a repeated or null
+    id are judged by their own texts; a null id never names a group.  Other
+    columns are not read.
     """
-    described = materialize(describe(docs, id_col, text_col, width, similarity))
-    classes = described.where("n > 0").groupBy("digest", "n").agg(F.min("id").alias("component"))
-    sets = materialize(described.join(classes, ["digest", "n"]).where("id = component")
-                       .select("id", "n", "first", "sketch", "keys").dropDuplicates(["id"]))
-    keyed = sets.select("id", F.explode("keys").alias("key"))
+    described = materialize(describe(docs, id_col, text_col, width, similarity).withColumnRenamed("id", "doc")
+                            .withColumn("id", F.monotonically_increasing_id()))
+    # One row stands for all that have the same set.
+    classes = materialize(described.where("n > 0").groupBy("digest", "n").agg(F.min("id").alias("id"), F.min("doc").alias("smallest")))
+    sets = described.select("id", "n", "first", "keys").join(classes.select("id"), "id", "left_semi")
+    keyed = sets.select("id", F.explode("keys").alias("key")).distinct()
     leaders = keyed.groupBy("key").agg(F.min("id").alias("b"), F.count("*").alias("size")).where("size > 1")
-    pairs = keyed.join(leaders, "key").where("id <> b").select(F.col("id").alias("a"), "b").distinct()
-    known = materialize(verify(pairs, described, width, similarity))
-    near = components(known)
-    labelled = materialize(sets.drop("keys").join(near, "id", "left").withColumn("component", F.coalesce("component", "id")))
-    more = materialize(verify(candidates(labelled, similarity), described, width, similarity))
-    joined = components(known.union(more)).select(F.col("component").alias("joined"), F.col("id").alias("component"))
-    members = described.select("id", "n", "digest").join(classes, ["digest", "n"], "left").join(joined, "component", "left")
-    return members.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
-                          F.coalesce("joined", "component", "id").alias("component_id"))
+    pairs = materialize(keyed.join(leaders, "key").where("id <> b").select(F.col("id").alias("a"), "b").distinct())
+    known = materialize(verify(materialize(screen(pairs, described, similarity)), described, width, similarity))
+    labelled = sets.drop("keys").join(components(known), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    pairs = materialize(candidates(labelled, similarity))
+    more = links_between(materialize(screen(pairs, described, similarity)), described, width, similarity)
+    joined = classes.join(components(known.union(more)), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    names = joined.groupBy("component").agg(F.min("smallest").alias("component_id"))
+    members = described.select("doc", "n", "digest").join(
+        joined.join(names, "component").select("digest", "n", "component_id"), ["digest", "n"], "left")
+    return members.select(F.col("doc").alias(id_col), F.col("n").alias("n_shingles"),
+                          F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc")).alias("component_id"))
