@@ -11,7 +11,8 @@ A bit sketch then rules out most other candidates before any text is compared.
 Groups of close copies would fill the lists with pairs.  So each set is compared
 with a leader first, one that shares its very first shingles.  Sets that are
 linked through leaders have the same answer from then on, and no pair within
-such a component is looked at again.  The same goes for what is left: of two
+such a component is looked at again.  Then each set meets the leaders of some of
+its lists, which joins what is left of large groups.  Last, of two remaining
 components, the most promising pair is compared first, and if it links, the
 answers of all their other pairs follow from it.
 """
@@ -30,12 +31,14 @@ from spinlog.llm.components import components
 from spinlog.llm.texts import WORD, ascii_lower, map_texts, mixed, numbered, on_workers, window_hashes, word_hashes
 from spinlog.session import materialize
 
-#: A shingle is frequent if this share of the documents read together hold it, and at least FREQUENT_MIN of them.
+#: A shingle is frequent if it occurs this often for each document read together, and at least FREQUENT_MIN times.
 FREQUENT_SHARE, FREQUENT_MIN = 1 / 500, 8
 #: How many frequent shingles are known to every task. They only set an order, so results don't depend on them.
 FREQUENT_MOST = 200_000
 #: How often a set meets a leader, each time in another order of hashes.
 LEADERS = 2
+#: In how many of its lists a set then meets the list's own leader.
+MEETINGS = 16
 
 
 def shingles(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -74,12 +77,16 @@ def shingle_sets(texts: list[str], width: int) -> list[np.ndarray]:
 def frequent_shingles(docs: DataFrame, id_col: str, text_col: str, width: int) -> np.ndarray:
     """Shingles that many documents share, sorted, at most ``FREQUENT_MOST``.
 
-    All texts are read.  What a share of all documents holds, at least one slice
-    of them holds in that share, so each slice reports only its own frequent ones.
+    All texts are read.  What is frequent over all documents is so in at least one
+    slice of them, so each slice reports only its own frequent ones.
     """
     def make():
         def work(ids, texts):
-            held, counts = np.unique(np.concatenate(shingle_sets(texts, width)), return_counts=True)
+            words, _, distinct = numbered([ascii_lower(t) for t in texts])
+            # Counted over the slice as one text: windows across two texts are too rare to matter for an order.
+            held = window_hashes(word_hashes(distinct)[words], width) if distinct else np.empty(0, np.uint64)
+            place = (held & np.uint64(2**22 - 1)).astype(np.int64)
+            held, counts = np.unique(held[np.bincount(place, minlength=1)[place] >= FREQUENT_MIN], return_counts=True)
             often = counts >= max(FREQUENT_MIN, FREQUENT_SHARE * len(texts))
             return {"shingle": held[often].view(np.int64), "held": counts[often]}
 
@@ -109,7 +116,7 @@ def describe(docs: DataFrame, id_col: str, text_col: str, width: int, similarity
                 for turn in range(LEADERS if n else 0):
                     order = own if not turn else np.sort(mixed(own + np.uint64(turn)))
                     keys.append(int((mixed(order[:1]) + order[min(1, n - 1)]).view(np.int64)[0]) ^ turn)
-                often = np.isin(own, last, assume_unique=True)
+                often = last[np.searchsorted(last, own).clip(max=len(last) - 1)] == own if len(last) else np.zeros(n, bool)
                 out["n"].append(n)
                 out["digest"].append(int((mixed(own + np.uint64(77)).sum(dtype=np.uint64) ^ np.uint64(n)).view(np.int64)) if n else None)
                 out["first"].append(np.concatenate([own[~often], own[often]])[:first].view(np.int64))
@@ -181,19 +188,38 @@ def verify(pairs: DataFrame, described: DataFrame, width: int, similarity: Fract
     return both.mapInArrow(check, f"a {kind}, b {kind}")
 
 
-def candidates(sets: DataFrame, similarity: Fraction) -> DataFrame:
+def in_open_lists(entries: DataFrame) -> DataFrame:
+    """Entries of lists that hold sets of several components; only these can tell anything new."""
+    lists = entries.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return entries.join(lists.where("low <> high").select("shingle"), "shingle")
+
+
+def index(sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """The lists of first shingles, from ``id``, ``n``, ``first`` and ``component``, with each entry's block by size."""
+    entries = sets.select("id", "component", "n", F.posexplode("first").alias("place", "shingle"))
+    size_class = F.floor(F.log(F.col("n").cast("double")) / -math.log(similarity) + 1e-9)
+    return materialize(in_open_lists(entries).withColumn("block", size_class))
+
+
+def meetings(entries: DataFrame) -> DataFrame:
+    """Pairs of each set with the leaders of its first lists.
+
+    Each list picks its leader anew, so the sets of a large group meet many of
+    their own and grow together, with a number of pairs in proportion to the sets.
+    """
+    early = entries.where(F.col("place") < MEETINGS)
+    leaders = early.groupBy("shingle", "block").agg(F.min(F.struct(F.xxhash64("id", "shingle"), "id", "component")).alias("leader"))
+    return (early.join(leaders, ["shingle", "block"]).where(F.col("component") != F.col("leader.component"))
+            .select(F.col("id").alias("a"), F.col("leader.id").alias("b")).distinct())
+
+
+def candidates(entries: DataFrame, similarity: Fraction) -> DataFrame:
     """All pairs of different components that may be similar enough by size and position.
 
-    ``sets`` has ``id``, ``n``, ``first`` and ``component``.  Returns ``a``, ``b``
-    and their components ``low`` and ``high``.
+    ``entries`` are those of ``index``.  Returns ``a``, ``b`` and their
+    components ``low`` and ``high``.
     """
     top, bottom = similarity.denominator - similarity.numerator, similarity.denominator + similarity.numerator
-    entries = sets.select("id", "component", "n", F.posexplode("first").alias("place", "shingle"))
-    # Only lists that hold sets of several components can tell anything new.
-    open_lists = (entries.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                  .where("low <> high").select("shingle"))
-    size_class = F.floor(F.log(F.col("n").cast("double")) / -math.log(similarity) + 1e-9)
-    entries = materialize(entries.join(open_lists, "shingle").withColumn("block", size_class))
     # A partner of equal or larger size is in the same block or the next, and shares an early shingle of the smaller set.
     smaller = entries.where(F.col("place") * bottom <= F.col("n") * top).withColumn("block", F.explode(F.array("block", F.col("block") + 1)))
     names = {c: f"{c}_b" for c in ("id", "n", "component", "place")}
@@ -222,6 +248,11 @@ def links_between(pairs: DataFrame, described: DataFrame, width: int, similarity
     return links.union(verify(materialize(rest), described, width, similarity))
 
 
+def labelled(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Rows with the component that their ``id`` has by the links, itself without one."""
+    return rows.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
+
+
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
                    similarity: Fraction = Fraction(4, 5)) -> DataFrame:
     """Group documents that are linked by similar sets of shingles.
@@ -243,10 +274,13 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     leaders = keyed.groupBy("key").agg(F.min("id").alias("b"), F.count("*").alias("size")).where("size > 1")
     pairs = materialize(keyed.join(leaders, "key").where("id <> b").select(F.col("id").alias("a"), "b").distinct())
     known = materialize(verify(materialize(screen(pairs, described, similarity)), described, width, similarity))
-    labelled = sets.drop("keys").join(components(known), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    pairs = materialize(candidates(labelled, similarity))
+    entries = index(labelled(sets.drop("keys"), known), similarity)
+    met = materialize(screen(materialize(meetings(entries)), described, similarity))
+    known = materialize(known.union(verify(met, described, width, similarity)))
+    entries = materialize(in_open_lists(labelled(entries.drop("component"), known)))
+    pairs = materialize(candidates(entries, similarity))
     more = links_between(materialize(screen(pairs, described, similarity)), described, width, similarity)
-    joined = classes.join(components(known.union(more)), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    joined = labelled(classes, known.union(more))
     names = joined.groupBy("component").agg(F.min("smallest").alias("component_id"))
     members = described.select("doc", "n", "digest").join(
         joined.join(names, "component").select("digest", "n", "component_id"), ["digest", "n"], "left")
