@@ -25,6 +25,11 @@ def test_no_python_or_cartesian(spark, small_dir, job):
         assert node not in p, node
 
 
+@pytest.mark.parametrize("job", [ingest.jsonp_feed_explode, ingest.malformed_clock_filter, ingest.feed_quality_report], ids=lambda j: j.__name__)
+def test_feeds_are_parsed_once(spark, small_dir, job):
+    assert optimized(job(spark, small_dir)).count("from_json(") == 1
+
+
 def test_station_filter_reaches_scan(spark, small_dir):
     p = plan(ingest.snapshot_scan(spark, small_dir))
     assert "PushedFilters: [IsNotNull(station), EqualTo(station,pulse-fm)]" in p
