@@ -57,3 +57,15 @@ def test_a_day_of_the_count_ledger_is_one_file(spark, conf):
     stream.seed(docs)
     assert len(glob.glob(f"{stream.copies}/play_day=*/*.parquet")) == 1
     assert stream.play_counts().count() == 20
+
+
+def test_only_winning_fetches_are_packed(spark, monkeypatch):
+    # Made-up responses: three fetches of one page day, the last of which doesn't parse.
+    page = '<select id="playlist-select"><option>Choose</option><option>x</option><option>January 9, 2018</option></select>'
+    feed = 'cb({"songs": [{"artist": "a", "song": "s", "date": "01:00AM"}]});'
+    rows = [("a", kind, f"f{i}", i, None, None, body) for i in range(3) for kind, body in (("page", page), ("clock", feed if i < 2 else "cb({"))]
+    packed, pack = [], FD.snapshot_pack
+    monkeypatch.setattr(FD, "snapshot_pack", lambda landing, *how: packed.append({r.fetch_id for r in landing.collect()}) or pack(landing, *how))
+    got = FD.clock_feed_ingest(spark.createDataFrame(rows, LANDING)).collect()
+    assert packed == [{"f1"}]
+    assert [(r.station, r.day, r.fetch_id, len(r.songs)) for r in got] == [("a", datetime.date(2018, 1, 9), "f1", 1)]
