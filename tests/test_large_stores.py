@@ -69,3 +69,10 @@ def test_only_winning_fetches_are_packed(spark, monkeypatch):
     got = FD.clock_feed_ingest(spark.createDataFrame(rows, LANDING)).collect()
     assert packed == [{"f1"}]
     assert [(r.station, r.day, r.fetch_id, len(r.songs)) for r in got] == [("a", datetime.date(2018, 1, 9), "f1", 1)]
+
+
+def test_counts_per_song_need_no_shuffle_of_their_own(spark):
+    docs = spark.createDataFrame([("a", datetime.date(2018, 1, 3), "{}")], "station string, day date, data string")
+    log = P.play_log(docs, spark.createDataFrame([("a", "clock")], "station string, feed string"))
+    shuffles = lambda df: plan(df).count("Exchange hashpartitioning")
+    assert shuffles(N.counts_all_time(log)) == shuffles(log)
