@@ -76,3 +76,13 @@ def test_counts_per_song_need_no_shuffle_of_their_own(spark):
     log = P.play_log(docs, spark.createDataFrame([("a", "clock")], "station string, feed string"))
     shuffles = lambda df: plan(df).count("Exchange hashpartitioning")
     assert shuffles(N.counts_all_time(log)) == shuffles(log)
+
+
+def test_a_clock_is_matched_once(spark):
+    clocks = ["03:15PM", "12:05AM", "3:5pm", "15:15PM", "24:00AM", "xx:xxAM", "03:15PM\n", "1:2:03AM", "", None]
+    df = spark.createDataFrame([(c,) for c in clocks], "clock string")
+    want = {"ignore": [11700, 43500, 11100, 54900] + [None] * 6, "apply": [54900, 300] + [None] * 8}
+    for how, seconds in want.items():
+        read = df.select(clock_seconds(F.col("clock"), how).alias("seconds"))
+        assert [r.seconds for r in read.collect()] == seconds
+        assert "regexp_extract" not in plan(read)
