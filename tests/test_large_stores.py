@@ -86,3 +86,11 @@ def test_a_clock_is_matched_once(spark):
         read = df.select(clock_seconds(F.col("clock"), how).alias("seconds"))
         assert [r.seconds for r in read.collect()] == seconds
         assert "regexp_extract" not in plan(read)
+
+
+def test_sketches_of_songs_grow_with_the_songs(spark):
+    plays = spark.createDataFrame([("a", None, "x", 5), ("a", "x", None, 6), ("a", "x", None, 7), ("a", None, None, 8)], PLAYS)
+    out = RP.approx_daily_distinct_songs(plays)
+    assert [(r.plays, round(r.approx_songs)) for r in out.collect()] == [(4, 3)]
+    # A sketch of fixed size would be planned as a HashAggregate with thousands of columns.
+    assert "ObjectHashAggregate" in plan(out)
