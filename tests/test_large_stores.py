@@ -94,3 +94,14 @@ def test_sketches_of_songs_grow_with_the_songs(spark):
     assert [(r.plays, round(r.approx_songs)) for r in out.collect()] == [(4, 3)]
     # A sketch of fixed size would be planned as a HashAggregate with thousands of columns.
     assert "ObjectHashAggregate" in plan(out)
+
+
+def test_a_stream_without_counts_does_not_read_the_documents_it_replaces(spark):
+    # Made-up response that replaces the one stored day.
+    body = '{"events": [{"id": 1515000000, "artist": "x", "title": "y"}]}'
+    docs = spark.createDataFrame([("a", datetime.date(2018, 1, 3), "{}")], "station string, day date, data string")
+    stream = SnapshotStream(spark, tempfile.mkdtemp(prefix="stream-"), spark.createDataFrame([("a", "range")], "station string, feed string"))
+    stream.seed(docs)
+    stream.process_batch(spark.createDataFrame([("a", "range", "f", 1515100000, 1514937600, 1515024000, body)], LANDING), 0)
+    assert [r.data for r in stream.snapshots().collect()] == [body]
+    assert "old_data" not in spark.read.parquet(f"{stream.plans}/batch_id=0/replace").columns
