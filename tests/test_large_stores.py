@@ -105,3 +105,11 @@ def test_a_stream_without_counts_does_not_read_the_documents_it_replaces(spark):
     stream.process_batch(spark.createDataFrame([("a", "range", "f", 1515100000, 1514937600, 1515024000, body)], LANDING), 0)
     assert [r.data for r in stream.snapshots().collect()] == [body]
     assert "old_data" not in spark.read.parquet(f"{stream.plans}/batch_id=0/replace").columns
+
+
+def test_periods_are_given_to_sums_of_plays(spark):
+    # Made-up times: the second that 2017 and 2018 share, one before it, a recent one, and none.
+    plays = spark.createDataFrame([("a", "x", "y", t) for t in (1514764801, 1514764800, 1516000000, None)], PLAYS)
+    counts = N.counts_by_period(plays, 1516060800)
+    assert {r.period: r.play_count for r in counts.collect()} == {"all": 4, "2017": 2, "2018": 2, "week": 1}
+    assert "HashAggregate" in plan(counts).split("Generate")[-1]
