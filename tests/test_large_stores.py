@@ -113,3 +113,10 @@ def test_periods_are_given_to_sums_of_plays(spark):
     counts = N.counts_by_period(plays, 1516060800)
     assert {r.period: r.play_count for r in counts.collect()} == {"all": 4, "2017": 2, "2018": 2, "week": 1}
     assert "HashAggregate" in plan(counts).split("Generate")[-1]
+
+
+def test_tasks_of_the_play_log_follow_the_documents(spark, monkeypatch):
+    monkeypatch.setattr(P, "TASK_DOCUMENTS", 1, raising=False)
+    docs = spark.range(19).select(F.lit("a").alias("station"), F.date_add(F.lit(datetime.date(2018, 1, 1)), F.col("id").cast("int")).alias("day"), F.lit("{}").alias("data"))
+    log = P.play_log(docs, spark.createDataFrame([("a", "clock")], "station string, feed string"))
+    assert ", 19)" in plan(log)
