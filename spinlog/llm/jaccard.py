@@ -2,19 +2,20 @@
 
 The shingles of each text are put in one common order: by their hashes, but
 those that many documents share come last.  Two sets that are similar enough
-share one of their first shingles, so lists of these find all candidates.  The
-lists are cut into blocks by set size, and a probe skips the blocks that can't
-hold a partner.  Late positions are left out of the lists that smaller sets are
-looked up in, since a shingle found there comes too late for a larger partner.
-A bit sketch then rules out most other candidates before any text is compared.
+share one of their first shingles, so lists of these find all candidates.  Two
+sets of a list become a pair only if their sizes, their positions in the list's
+order and short bit sketches allow it.  A longer sketch then rules out most other
+candidates before any text is compared.
 
 Groups of close copies would fill the lists with pairs.  So each set is compared
 with a leader first, one that shares its very first shingles.  Sets that are
 linked through leaders have the same answer from then on, and no pair within
 such a component is looked at again.  Then each set meets the leaders of some of
-its lists, which joins what is left of large groups.  Last, of two remaining
-components, the most promising pair is compared first, and if it links, the
-answers of all their other pairs follow from it.
+its lists, which joins what is left of large groups.  Then two components meet
+with one set each for every list that they share, the most promising pair first;
+if it links, the answers of all their other pairs follow from it.  That settles
+components of one set.  Of larger ones, only those other sets are paired whose
+sketches, folded to one short size, are close enough.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinlog.llm.components import components
@@ -35,10 +36,14 @@ from spinlog.session import materialize
 FREQUENT_SHARE, FREQUENT_MIN = 1 / 500, 8
 #: How many frequent shingles are known to every task. They only set an order, so results don't depend on them.
 FREQUENT_MOST = 200_000
+#: Texts are described in slices of about this many bytes, as their descriptions take several times that.
+DESCRIBED_BYTES = 2_000_000
 #: How often a set meets a leader, each time in another order of hashes.
 LEADERS = 2
 #: In how many of its lists a set then meets the list's own leader.
 MEETINGS = 16
+#: How many 64-bit numbers a short sketch has; no sketch is smaller.
+SHORT = 4
 
 
 def shingles(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -51,10 +56,10 @@ def shingles(hashes: np.ndarray, width: int) -> np.ndarray:
 def sketch(values: np.ndarray) -> bytes:
     """One bit for each residue: whether the number of shingles there is odd.
 
-    Sets can't differ in more bits than in shingles.  There are two to four bits
+    Sets can't differ in more bits than in shingles.  There are one or two bits
     for each shingle, a power of two, so that sketches of two sizes can be compared.
     """
-    bits = max(256, 1 << (2 * len(values)).bit_length())
+    bits = max(64 * SHORT, 1 << len(values).bit_length())
     odd = np.bincount((mixed(values) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
@@ -98,7 +103,7 @@ def frequent_shingles(docs: DataFrame, id_col: str, text_col: str, width: int) -
 
 
 def describe(docs: DataFrame, id_col: str, text_col: str, width: int, similarity: Fraction) -> DataFrame:
-    """Each text's set size and digest, its first shingles, its sketch, its leaders' keys and its packed words."""
+    """Each text's set size and digest, its first shingles, its sketch, whole and folded, its leaders' keys and its packed words."""
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, id_col, text_col, width))
 
     def make():
@@ -107,7 +112,7 @@ def describe(docs: DataFrame, id_col: str, text_col: str, width: int, similarity
         pack, last = ZstdCompressor(level=1), frequent.value
 
         def work(ids, texts):
-            out = {c: [] for c in ("n", "digest", "first", "sketch", "keys")}
+            out = {c: [] for c in ("n", "digest", "first", "sketch", "short", "keys")}
             for own in shingle_sets(texts, width):
                 n = len(own)
                 # A partner shares at least this many, so one of them is among the first others.
@@ -121,6 +126,7 @@ def describe(docs: DataFrame, id_col: str, text_col: str, width: int, similarity
                 out["digest"].append(int((mixed(own + np.uint64(77)).sum(dtype=np.uint64) ^ np.uint64(n)).view(np.int64)) if n else None)
                 out["first"].append(np.concatenate([own[~often], own[often]])[:first].view(np.int64))
                 out["sketch"].append(sketch(own))
+                out["short"].append(np.bitwise_xor.reduce(np.frombuffer(out["sketch"][-1], np.int64).reshape(-1, SHORT)))
                 out["keys"].append(keys)
             return out | {"id": ids, "packed": [pack.compress(ascii_lower(t).encode()) for t in texts]}
 
@@ -128,7 +134,7 @@ def describe(docs: DataFrame, id_col: str, text_col: str, width: int, similarity
 
     return map_texts(docs, id_col, text_col, (
         f"id {docs.schema[id_col].dataType.simpleString()}, n long, digest long, first array<long>, sketch binary, "
-        "keys array<long>, packed binary"), make)
+        "short array<long>, keys array<long>, packed binary"), make, limit=DESCRIBED_BYTES)
 
 
 def with_both(pairs: DataFrame, described: DataFrame, *columns: str) -> DataFrame:
@@ -140,10 +146,14 @@ def with_both(pairs: DataFrame, described: DataFrame, *columns: str) -> DataFram
     return pairs
 
 
+def may_link(differ, sizes, similarity: Fraction):
+    """Whether two sets of these sizes together can be similar enough if they differ in so many shingles at least."""
+    return differ * (similarity.denominator + similarity.numerator) <= sizes * (similarity.denominator - similarity.numerator)
+
+
 def screen(pairs: DataFrame, described: DataFrame, similarity: Fraction) -> DataFrame:
     """The pairs that may be similar enough by their sketches, with ``differ``, a lower bound of what they don't share."""
     on_workers(pairs.sparkSession)
-    top, bottom = similarity.denominator - similarity.numerator, similarity.denominator + similarity.numerator
     names = pairs.columns
 
     def check(batches):
@@ -152,7 +162,7 @@ def screen(pairs: DataFrame, described: DataFrame, similarity: Fraction) -> Data
             differ = np.fromiter((sketch_distance(a.as_py(), b.as_py()) for a, b in zip(batch.column("sketch_a"), batch.column("sketch_b"))),
                                  np.int64, batch.num_rows)
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), pa.array(differ)], [*names, "differ"]).filter(
-                pa.array(differ * bottom <= sizes * top))
+                pa.array(may_link(differ, sizes, similarity)))
 
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pairs.schema)
     return with_both(pairs, described, "n", "sketch").mapInArrow(check, f"{schema}, differ long")
@@ -189,9 +199,13 @@ def verify(pairs: DataFrame, described: DataFrame, width: int, similarity: Fract
 
 
 def in_open_lists(entries: DataFrame) -> DataFrame:
-    """Entries of lists that hold sets of several components; only these can tell anything new."""
-    lists = entries.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    return entries.join(lists.where("low <> high").select("shingle"), "shingle")
+    """Entries of lists that hold sets of several components; only these can tell anything new.
+
+    Most shingles are in one set only, so looking for them before the shuffle would save nothing.
+    """
+    whole = Window.partitionBy("shingle")
+    ends = {"low": F.min("component").over(whole), "high": F.max("component").over(whole)}
+    return entries.withColumns(ends).where("low <> high").drop("low", "high")
 
 
 def index(sets: DataFrame, similarity: Fraction) -> DataFrame:
@@ -213,25 +227,66 @@ def meetings(entries: DataFrame) -> DataFrame:
             .select(F.col("id").alias("a"), F.col("leader.id").alias("b")).distinct())
 
 
-def candidates(entries: DataFrame, similarity: Fraction) -> DataFrame:
-    """All pairs of different components that may be similar enough by size and position.
+def placed(classes: DataFrame, known: DataFrame, described: DataFrame) -> DataFrame:
+    """Each set's size, short sketch and component by the known links, and whether that holds ``several`` sets."""
+    sets = materialize(labelled(classes.select("id", "n"), known))
+    several = sets.groupBy("component").agg(F.count("*").alias("sets")).where("sets > 1")
+    return materialize(sets.join(several, "component", "left").join(described.select("id", "short"), "id")
+                       .select("id", "n", "component", "short", F.coalesce("sets", F.lit(1)).alias("sets")))
+
+
+def short_distance(a: str, b: str) -> Column:
+    """In how many bits two columns of short sketches differ."""
+    return sum(F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(SHORT))
 
-    ``entries`` are those of ``index``.  Returns ``a``, ``b`` and their
-    components ``low`` and ``high``.
+
+def candidates(entries: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """Pairs of different components that may hold similar sets by size, position and short sketch.
+
+    ``entries`` are those of ``index``, ``sets`` those of ``placed``.  Returns the
+    components ``low`` and ``high`` with a set of each, ``a`` and ``b``, for every list
+    that they share.  So the number of pairs doesn't grow with the number of sets in
+    a component.  Components of one set each only make a pair if they may link.
     """
     top, bottom = similarity.denominator - similarity.numerator, similarity.denominator + similarity.numerator
-    # A partner of equal or larger size is in the same block or the next, and shares an early shingle of the smaller set.
-    smaller = entries.where(F.col("place") * bottom <= F.col("n") * top).withColumn("block", F.explode(F.array("block", F.col("block") + 1)))
-    names = {c: f"{c}_b" for c in ("id", "n", "component", "place")}
-    pairs = smaller.join(entries.withColumnsRenamed(names), ["shingle", "block"])
-    ordered = (F.col("n") < F.col("n_b")) | ((F.col("n") == F.col("n_b")) & (F.col("id") < F.col("id_b")))
-    return pairs.where(
-        ordered & (F.col("component") != F.col("component_b"))
-        & (F.col("n") * similarity.denominator >= F.col("n_b") * similarity.numerator)
+    own = in_open_lists(entries.select("id", "place", "shingle", "block").join(sets, "id"))
+    lists = own.groupBy("shingle", "block", "component").agg(
+        F.min(F.struct("place", "id", "short", "sets")).alias("early"), F.min("n").alias("least"), F.max("n").alias("most"))
+    lists = lists.select("shingle", "component", "early.*", "least", "most")
+    others = lists.withColumnsRenamed({c: f"{c}_b" for c in lists.columns if c != "shingle"})
+    sizes = F.col("most") + F.col("most_b")
+    # Both lists are dealt by shingle already, so this join moves nothing.
+    pairs = lists.join(others, "shingle").where(
+        (F.col("component") < F.col("component_b"))
+        & (F.col("most") * similarity.denominator >= F.col("least_b") * similarity.numerator)
+        & (F.col("most_b") * similarity.denominator >= F.col("least") * similarity.numerator)
         # Each pair is found by the first shingle that it shares: all before that are in one set only.
-        & ((F.col("place") + F.col("place_b")) * bottom <= (F.col("n") + F.col("n_b")) * top)
-    ).select(F.col("id").alias("a"), F.col("id_b").alias("b"), F.least("component", "component_b").alias("low"),
-             F.greatest("component", "component_b").alias("high")).distinct()
+        & ((F.col("place") + F.col("place_b")) * bottom <= sizes * top)
+        & ((F.col("sets") > 1) | (F.col("sets_b") > 1) | may_link(short_distance("short", "short_b"), sizes, similarity)))
+    return pairs.select(F.col("id").alias("a"), F.col("id_b").alias("b"), F.col("component").alias("low"), F.col("component_b").alias("high"),
+                        "sets", "sets_b").distinct()
+
+
+def other_pairs(pairs: DataFrame, links: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """All pairs of sets that may still link two components of ``candidates``, by size and short sketch.
+
+    Components of one set each have been compared already, and so have those that
+    a link joined.  Sets of the smaller component come first, so that no pair is
+    made before it is judged.
+    """
+    joined = pairs.join(links, ["a", "b"], "left_semi").select("low", "high")
+    rest = pairs.where("sets > 1 or sets_b > 1").select("low", "high", "sets", "sets_b").distinct().join(joined, ["low", "high"], "left_anti")
+    turn = F.col("sets") > F.col("sets_b")
+    rest = materialize(rest.select("low", "high", F.when(turn, F.col("high")).otherwise(F.col("low")).alias("few"),
+                                   F.when(turn, F.col("low")).otherwise(F.col("high")).alias("many")))
+    asked = rest.select(F.col("few").alias("component")).union(rest.select("many")).distinct()
+    members = materialize(sets.select("component", "id", "n", "short").join(asked, "component", "left_semi"))
+    few = members.withColumnsRenamed({"component": "few", "id": "a", "n": "n_a", "short": "short_a"})
+    many = members.withColumnsRenamed({"component": "many", "id": "b", "n": "n_b", "short": "short_b"})
+    n_a, n_b = F.col("n_a"), F.col("n_b")
+    return rest.join(few, "few").join(many, "many").where(
+        (F.least(n_a, n_b) * similarity.denominator >= F.greatest(n_a, n_b) * similarity.numerator)
+        & may_link(short_distance("short_a", "short_b"), n_a + n_b, similarity)).select("a", "b", "low", "high")
 
 
 def links_between(pairs: DataFrame, described: DataFrame, width: int, similarity: Fraction) -> DataFrame:
@@ -277,10 +332,11 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     entries = index(labelled(sets.drop("keys"), known), similarity)
     met = materialize(screen(materialize(meetings(entries)), described, similarity))
     known = materialize(known.union(verify(met, described, width, similarity)))
-    entries = materialize(in_open_lists(labelled(entries.drop("component"), known)))
-    pairs = materialize(candidates(entries, similarity))
-    more = links_between(materialize(screen(pairs, described, similarity)), described, width, similarity)
-    joined = labelled(classes, known.union(more))
+    own = placed(classes, known, described)
+    pairs = materialize(candidates(entries, own, similarity))
+    more = materialize(links_between(materialize(screen(pairs.drop("sets", "sets_b"), described, similarity)), described, width, similarity))
+    others = materialize(screen(materialize(other_pairs(pairs, more, own, similarity)), described, similarity))
+    joined = labelled(classes, known.union(more).union(links_between(others, described, width, similarity)))
     names = joined.groupBy("component").agg(F.min("smallest").alias("component_id"))
     members = described.select("doc", "n", "digest").join(
         joined.join(names, "component").select("digest", "n", "component_id"), ["digest", "n"], "left")

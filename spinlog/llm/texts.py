@@ -48,13 +48,14 @@ def on_workers(spark: SparkSession) -> None:
 
 
 def map_texts(docs: DataFrame, id_col: str, text_col: str, schema: str,
-              make: Callable[[], Callable[[list, list[str]], dict]], extra: dict | None = None) -> DataFrame:
+              make: Callable[[], Callable[[list, list[str]], dict]], extra: dict | None = None,
+              limit: int = SLICE_BYTES) -> DataFrame:
     """Run a function over ``(ids, texts)`` slices of every row; nulls reach it as empty texts.
 
     ``make`` is called once per task and returns the function, which gives a
     dict of equally long columns in the order of ``schema``.  ``extra`` names
     further columns to pass, as ``{name: expression}``; they come as third
-    argument, a dict of lists.
+    argument, a dict of lists.  A slice has about ``limit`` bytes of text.
     """
     extra = extra or {}
     on_workers(docs.sparkSession)
@@ -66,7 +67,7 @@ def map_texts(docs: DataFrame, id_col: str, text_col: str, schema: str,
     def run(batches):
         work = make()
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", limit):
                 ids, texts = part.column("id").to_pylist(), part.column("text").to_pylist()
                 more = [{n: part.column(n).to_pylist() for n in names}] if names else []
                 for out in _as_list(work(ids, texts, *more)):

@@ -42,3 +42,19 @@ def test_sketches_never_differ_in_more_bits_than_sets():
         values = rng.integers(0, 2**63, a + b - common, dtype=np.uint64)
         x, y = values[:a], values[a - common:]
         assert jaccard.sketch_distance(jaccard.sketch(x), jaccard.sketch(y)) <= a + b - 2 * common
+
+
+def test_pairs_do_not_grow_with_the_sets_of_a_component(spark):
+    similarity = Fraction(17, 20)
+    # Sets 0 to 39 are one component, 100 to 109 are alone; all share the list of shingle 7.
+    ids = [*range(40), *range(100, 110)]
+    entries = spark.createDataFrame([(i, 0, 7, 20) for i in ids], "id long, place int, shingle long, block long")
+    sets = spark.createDataFrame([(i, 50, 0 if i < 40 else i, [0 if i < 40 else (1 << (i - 99)) - 1, 0, 0, 0], 40 if i < 40 else 1) for i in ids],
+                                 "id long, n long, component long, short array<long>, sets long")
+    pairs = jaccard.candidates(entries, sets, similarity)
+    # Each single set meets the component once. Single sets meet unless they differ in over 8 of 100 shingles.
+    assert sorted((r.low, r.high) for r in pairs.collect()) == sorted(
+        [(0, i) for i in range(100, 110)] + [(i, j) for i in range(100, 110) for j in range(i + 1, 110) if j - i <= 8])
+    # Without a link so far, all sets of the component that are close enough are compared with the single ones.
+    others = jaccard.other_pairs(pairs, spark.createDataFrame([], "a long, b long"), sets, similarity)
+    assert {(r.a, r.b) for r in others.collect()} == {(i, j) for i in range(100, 108) for j in range(40)}
